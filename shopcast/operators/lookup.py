@@ -1,0 +1,29 @@
+"""Joins against small lookup tables.
+
+A lookup is broadcast only after its row count has been checked against a
+bound; beyond the bound the plain join stays, and adaptive execution picks a
+shuffle join and splits skewed keys.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup, in rows, that is shipped whole to every task.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``limit`` rows, else ``df``."""
+    if df.limit(limit + 1).count() <= limit:
+        return F.broadcast(df)
+    return df
+
+
+def collect_small(df: DataFrame, limit: int, what: str) -> list:
+    """Collect a lookup known to be small, failing if it exceeds ``limit`` rows."""
+    rows = df.limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"{what} has more than {limit} rows; it is meant to be a small lookup")
+    return rows
