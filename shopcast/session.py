@@ -37,12 +37,17 @@ def build_session(app_name: str = "shopcast", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session names none: intermediate tables must live on
-    storage every executor can reach.
+    A cluster session must name one: intermediate tables and models live on
+    storage every executor can reach.  Only a ``local[...]`` session, whose
+    driver and executors share one machine, falls back to a fresh temporary
+    folder when none is set.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        import tempfile
+        root = tempfile.mkdtemp(prefix="shopcast-")
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
