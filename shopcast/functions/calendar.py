@@ -29,8 +29,12 @@ def _col(c: str | Column) -> Column:
 
 
 def season(ts: str | Column) -> Column:
-    """Season label of a date or time by its calendar quarter."""
-    return F.element_at(F.array(*[F.lit(s) for s in SEASONS]), F.quarter(_col(ts)))
+    """Season label of a date or time by its calendar quarter; null without a time."""
+    quarter = F.quarter(_col(ts))
+    label = F.when(quarter == 1, F.lit(SEASONS[0]))
+    for number, name in enumerate(SEASONS[1:], start=2):
+        label = label.when(quarter == number, F.lit(name))
+    return label
 
 
 def weekday_monday0(d: str | Column) -> Column:

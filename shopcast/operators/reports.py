@@ -223,8 +223,11 @@ def top_price_increases(yoy: DataFrame, n: int = 20, keys=("shop_id",)) -> DataF
     """Top ``n`` items per key by price change in its latest year, undefined changes last."""
     latest = yoy.groupBy(*keys).agg(F.max("year").alias("year"))
     last_year = yoy.join(latest, [*keys, "year"], "left_semi")
-    return top_n(last_year, keys, [F.col("pct_change").desc_nulls_last(), F.col("item").asc()], n,
-                 ["item", "pct_change"])
+    # Rank on the change rounded far below money precision, so equal changes
+    # reached by different floating-point summation orders tie and fall back
+    # to the item name.
+    key = F.round("pct_change", 9).desc_nulls_last()
+    return top_n(last_year, keys, [key, F.col("item").asc()], n, ["item", "pct_change"])
 
 
 def holiday_item_stats(holiday_lines: DataFrame) -> DataFrame:

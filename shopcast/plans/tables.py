@@ -30,8 +30,13 @@ def build_order_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_order_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Orders with calendar, holiday, weekend, period-count and item-count features."""
-    return base.order_features(spark, tables_dir)
+    """Calendar, holiday, weekend, period-count and item-count features of every order.
+
+    The full order table with these columns is what the preparation job
+    writes; this view keeps the order key and the derived features.
+    """
+    from shopcast.operators.orders import ORDER_FEATURE_COLUMNS
+    return base.order_features(spark, tables_dir).select("order_name", *ORDER_FEATURE_COLUMNS)
 
 
 def build_daily_features(spark: SparkSession, tables_dir: str) -> DataFrame:
