@@ -43,22 +43,15 @@ def drop_unneeded_columns(df: DataFrame) -> DataFrame:
 def drop_empty_columns(df: DataFrame, keep=REQUIRED_ORDER_LINE_COLUMNS) -> DataFrame:
     """Drop columns with no non-null value, except the ones in ``keep``.
 
-    One job asks each candidate column for a single non-null value; the
-    null filter reaches the scan and each probe stops at its first hit, so a
-    filled column costs almost nothing and only empty ones are read through.
-    Columns the later jobs need are kept even when empty, so an all-null
-    field cannot break them.
+    One aggregate pass flags every candidate column at once (a partial
+    aggregate per task, one tiny row to the driver).  Columns the later jobs
+    need are kept even when empty, so an all-null field cannot break them.
     """
     candidates = [c for c in df.columns if c not in keep]
     if not candidates:
         return df
-    probes = [df.where(F.col(c).isNotNull()).select(F.lit(c).alias("column")).limit(1)
-              for c in candidates]
-    union = probes[0]
-    for probe in probes[1:]:
-        union = union.unionByName(probe)
-    filled = {row["column"] for row in union.collect()}
-    return df.drop(*[c for c in candidates if c not in filled])
+    flags = df.agg(*[F.max(F.col(c).isNotNull()).alias(c) for c in candidates]).first()
+    return df.drop(*[c for c in candidates if not flags[c]])
 
 
 def forward_fill(df: DataFrame, columns, partition_by=("shop_id",), order_by: str = "line_seq",
