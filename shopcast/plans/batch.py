@@ -19,7 +19,7 @@ from shopcast.operators.series import build_daily_features, daily_category_deman
 from shopcast.plans import base, models
 from shopcast.session import new_work_dir
 from shopcast.sources import tables as T
-from shopcast.sources.versions import CurrentLines, LineStore
+from shopcast.sources.versions import CurrentLines, LineStore, read_export
 
 
 def _write(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -49,9 +49,16 @@ def prepare_sales_data(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def ingest_order_upload(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
-    """Load every export file as its shop's next dataset version; lines with version and snapshot position."""
-    store = LineStore(spark, store_root or new_work_dir(spark, "dataset"))
-    store.load(base.raw_lines(spark, tables_dir))
+    """Load every export file as its shop's next dataset version; lines with version and snapshot position.
+
+    The export is read with the declared line schema after its columns are
+    checked; files already in the store are skipped, and the latest version
+    and version count per shop are written as a report beside the store.
+    """
+    root = store_root or new_work_dir(spark, "dataset")
+    store = LineStore(spark, root)
+    store.load(read_export(spark, T.table_path(tables_dir, T.ORDER_LINES)))
+    store.versions().write.mode("overwrite").parquet(f"{root}/version_report")
     return store.positions()
 
 

@@ -9,6 +9,7 @@ from shopcast.operators import budget as B
 from shopcast.operators import evaluate, features
 from shopcast.operators.series import series_tail as _series_tail
 from shopcast.plans import base
+from shopcast.session import new_work_dir
 from shopcast.sources import tables as T
 
 
@@ -20,11 +21,14 @@ def _plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.read_table(spark, tables_dir, T.BUDGET_PLAN)
 
 
-def ingest_budget_upload(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """History and plan uploads as one daily budget table; undated rows are left out."""
-    usable, _ = B.split_budget_rows(B.normalise_budgets(_history(spark, tables_dir),
-                                                        _plan(spark, tables_dir)))
-    return usable
+def ingest_budget_upload(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """History and plan uploads as one daily budget table, written with a quarantine of undated rows."""
+    out = out_dir or new_work_dir(spark, "budgets")
+    normalised = B.normalise_budgets(_history(spark, tables_dir), _plan(spark, tables_dir))
+    usable, undated = B.split_budget_rows(normalised)
+    undated.write.mode("overwrite").parquet(f"{out}/quarantine")
+    usable.write.mode("overwrite").parquet(f"{out}/budget")
+    return spark.read.parquet(f"{out}/budget")
 
 
 def forward_fill_budget(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from shopcast.operators import calendars, profile, quality, reports, runs
 from shopcast.operators.categories import categorize_products as _categorize
 from shopcast.operators.series import series_tail as _series_tail
 from shopcast.plans import base
+from shopcast.session import new_work_dir
 from shopcast.sources import tables as T
 
 REPORT_START = dt.date(2024, 1, 1)
@@ -19,29 +20,40 @@ REPORT_END = dt.date(2024, 3, 31)
 
 # Cleaning and roll-ups ------------------------------------------------------
 
-def clean_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean lines: filled order fields, imputed SKUs, title codes."""
-    return base.clean_lines(spark, tables_dir)
+def write_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet (replacing a partial earlier write) and read it back."""
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
-def build_order_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per order with its first non-null fields, local time and line lists."""
-    return base.orders(spark, tables_dir)
+def clean_order_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean lines, written as a table: filled order fields, imputed SKUs, title codes."""
+    out = out_dir or new_work_dir(spark, "clean_lines")
+    return write_table(spark, base.clean_lines(spark, tables_dir), f"{out}/clean_lines")
 
 
-def build_order_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+def build_order_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Orders table: first non-null fields, local time and line lists per order."""
+    out = out_dir or new_work_dir(spark, "orders")
+    return write_table(spark, base.orders(spark, tables_dir), f"{out}/orders")
+
+
+def build_order_features(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Calendar, holiday, weekend, period-count and item-count features of every order.
 
-    The full order table with these columns is what the preparation job
-    writes; this view keeps the order key and the derived features.
+    The written table holds every order column plus the features; the
+    returned view keeps the order key and the derived features.
     """
     from shopcast.operators.orders import ORDER_FEATURE_COLUMNS
-    return base.order_features(spark, tables_dir).select("order_name", *ORDER_FEATURE_COLUMNS)
+    out = out_dir or new_work_dir(spark, "order_features")
+    full = write_table(spark, base.order_features(spark, tables_dir), f"{out}/order_features")
+    return full.select("order_name", *ORDER_FEATURE_COLUMNS)
 
 
-def build_daily_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each shop's gap-free daily series with its window and calendar features."""
-    return base.daily_features(spark, tables_dir)
+def build_daily_features(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each shop's gap-free daily series with its window and calendar features, written as a table."""
+    out = out_dir or new_work_dir(spark, "daily_features")
+    return write_table(spark, base.daily_features(spark, tables_dir), f"{out}/daily_features")
 
 
 def series_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -209,9 +221,17 @@ def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.preview_rows(base.raw_lines(spark, tables_dir))
 
 
-def validate_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Problem lines: unusable quantity or price, bad creation time, missing total."""
-    return quality.line_problems(base.raw_lines(spark, tables_dir))
+def validate_order_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Problem lines (unusable quantity or price, bad creation time, missing total).
+
+    Writes the quarantine of problems and, separately, the lines without
+    any problem; returns the quarantine.
+    """
+    out = out_dir or new_work_dir(spark, "validated_lines")
+    raw = base.raw_lines(spark, tables_dir)
+    problems = write_table(spark, quality.line_problems(raw), f"{out}/quarantine")
+    write_table(spark, quality.split_valid_lines(raw, problems), f"{out}/valid_lines")
+    return problems
 
 
 def sku_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
