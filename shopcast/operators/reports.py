@@ -155,8 +155,8 @@ def refund_cancellation_by_month(features: DataFrame, keys=("shop_id",)) -> Data
 def orders_in_date_range(orders: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Orders created from ``start`` to ``end``, both whole local days included."""
     t = F.col("created_local")
-    lo = F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz")
-    hi = F.lit(dt.datetime.combine(end + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz")
+    lo = F.lit(f"{start.isoformat()} 00:00:00").cast("timestamp_ntz")
+    hi = F.lit(f"{(end + dt.timedelta(days=1)).isoformat()} 00:00:00").cast("timestamp_ntz")
     return orders.where((t >= lo) & (t < hi)).select("order_name", "shop_id", "created_local", "total")
 
 
