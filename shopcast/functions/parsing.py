@@ -30,10 +30,14 @@ def _col(c: str | Column) -> Column:
 
 
 def parse_number(text: str | Column) -> Column:
-    """Finite double from number text, else null."""
+    """Finite double from number text, else null.
+
+    The text must look like a plain decimal number; the cast value must be
+    finite (``abs`` of NaN or infinity is never below infinity).
+    """
     t = _col(text)
-    value = F.when(t.rlike(NUMBER_TEXT), F.trim(t).try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+    value = F.trim(t).try_cast("double")
+    return F.when(t.rlike(NUMBER_TEXT) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def parse_quantity(text: str | Column) -> Column:
@@ -44,7 +48,7 @@ def parse_quantity(text: str | Column) -> Column:
 def finite(value: str | Column) -> Column:
     """The double itself when finite, else null."""
     v = _col(value)
-    return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
+    return F.when(F.abs(v) < F.lit(float("inf")), v)
 
 
 def parse_budget(text: str | Column) -> Column:

@@ -30,7 +30,7 @@ UNKNOWN_SKU = "Unknown"
 
 # Width, in line_seq values, of one forward-fill bucket.  Each bucket is
 # filled by its own task; only one summary row per bucket crosses buckets.
-FILL_BUCKET_WIDTH = 1 << 20
+FILL_BUCKET_WIDTH = 1 << 16
 
 
 def drop_unneeded_columns(df: DataFrame) -> DataFrame:

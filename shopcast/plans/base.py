@@ -1,47 +1,95 @@
 """Shared stages that the table-level jobs build on.
 
-Each function returns a lazy DataFrame; Spark plans the whole chain at once,
-pruning columns down to the scan and pushing filters where windows allow.
+Within one job (a function decorated with :func:`job`) every shared stage is
+built once and reused by every branch of the job's plan.  The daily series,
+small (one row per shop and day) but at the end of a long lineage, is
+written to the job's work folder the first time it is needed and read back,
+so a lost executor recomputes from that table, not from the raw export.
+Line-level stages stay lazy: rewriting the wide line table for every report
+would cost more than Spark's pruned recomputation, and the preparation job
+is the place where they are written once for downstream use.
 """
 
 from __future__ import annotations
 
+import functools
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shopcast.operators.categories import with_category_group
 from shopcast.operators.clean import clean_order_lines
 from shopcast.operators.orders import build_order_features, build_order_table
 from shopcast.operators.series import build_daily_features, daily_category_demand
+from shopcast.session import new_work_dir
 from shopcast.sources import tables as T
 
+_scope = threading.local()
+
+
+def job(fn):
+    """Run ``fn(spark, tables_dir, ...)`` with its own stage cache."""
+    @functools.wraps(fn)
+    def run(spark, tables_dir, *args, **kwargs):
+        if getattr(_scope, "cache", None) is not None:
+            return fn(spark, tables_dir, *args, **kwargs)
+        _scope.cache = {}
+        try:
+            return fn(spark, tables_dir, *args, **kwargs)
+        finally:
+            _scope.cache = None
+    return run
+
+
+def _stage(name: str, tables_dir: str, build):
+    cache = getattr(_scope, "cache", None)
+    if cache is None:
+        return build()
+    key = (name, tables_dir)
+    if key not in cache:
+        cache[key] = build()
+    return cache[key]
+
+
+def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    path = f"{new_work_dir(spark, name)}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
 
 def raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return T.read_order_lines(spark, tables_dir)
+    return _stage("raw", tables_dir, lambda: T.read_order_lines(spark, tables_dir))
 
 
 def clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_order_lines(raw_lines(spark, tables_dir))
+    return _stage("clean", tables_dir, lambda: clean_order_lines(raw_lines(spark, tables_dir)))
 
 
 def orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return build_order_table(clean_lines(spark, tables_dir))
+    return _stage("orders", tables_dir, lambda: build_order_table(clean_lines(spark, tables_dir)))
 
 
 def order_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    holidays = T.read_table(spark, tables_dir, T.PUBLIC_HOLIDAYS)
-    return build_order_features(orders(spark, tables_dir), holidays)
+    def build():
+        holidays = T.read_table(spark, tables_dir, T.PUBLIC_HOLIDAYS)
+        return build_order_features(orders(spark, tables_dir), holidays)
+    return _stage("order_features", tables_dir, build)
 
 
 def daily_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return build_daily_features(order_features(spark, tables_dir))
+    return _stage("daily", tables_dir, lambda: _written(
+        spark, build_daily_features(order_features(spark, tables_dir)), "daily_features"))
 
 
 def categorised_lines(spark: SparkSession, tables_dir: str, lines: DataFrame | None = None) -> DataFrame:
     terms = T.read_table(spark, tables_dir, T.CATEGORY_TERMS)
     synonyms = T.read_table(spark, tables_dir, T.CATEGORY_SYNONYMS)
-    base = lines if lines is not None else clean_lines(spark, tables_dir)
-    return with_category_group(base, terms, synonyms)
+    if lines is not None:
+        return with_category_group(lines, terms, synonyms)
+    return _stage("categorised", tables_dir,
+                  lambda: with_category_group(clean_lines(spark, tables_dir), terms, synonyms))
 
 
 def category_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return daily_category_demand(categorised_lines(spark, tables_dir))
+    return _stage("category_demand", tables_dir,
+                  lambda: daily_category_demand(categorised_lines(spark, tables_dir)))

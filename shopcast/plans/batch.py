@@ -17,6 +17,7 @@ from shopcast.operators.clean import clean_order_lines
 from shopcast.operators.orders import build_order_features, build_order_table
 from shopcast.operators.series import build_daily_features, daily_category_demand
 from shopcast.plans import base, models
+from shopcast.plans.base import job
 from shopcast.session import new_work_dir
 from shopcast.sources import tables as T
 from shopcast.sources.versions import CurrentLines, LineStore, read_export
@@ -39,6 +40,7 @@ def prepare_tables(spark: SparkSession, raw: DataFrame, holidays: DataFrame, out
     return {"clean_lines": clean, "order_features": feats, "daily_features": daily}
 
 
+@job
 def prepare_sales_data(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raw export to profile, clean lines, order features and daily features; rows written per output."""
     out = out_dir or new_work_dir(spark, "prepare")
@@ -48,6 +50,7 @@ def prepare_sales_data(spark: SparkSession, tables_dir: str, out_dir: str | None
     return spark.createDataFrame(counts, "output string, rows bigint")
 
 
+@job
 def ingest_order_upload(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Load every export file as its shop's next dataset version; lines with version and snapshot position.
 
@@ -62,6 +65,7 @@ def ingest_order_upload(spark: SparkSession, tables_dir: str, store_root: str |
     return store.positions()
 
 
+@job
 def merge_order_upload(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
     """Upsert the export files into the current-lines table keyed by line item."""
     table = CurrentLines(spark, table_root or new_work_dir(spark, "current_lines"))
@@ -72,6 +76,7 @@ RETRAIN_COLUMNS = "shop_id bigint, task string, category string, n_train_rows bi
                   "rmse double, mae double, r2 double, mape double"
 
 
+@job
 def retrain_models(spark: SparkSession, tables_dir: str, work_root: str | None = None) -> DataFrame:
     """Append the newest uploads, rebuild features, fit and save every shop's forests, log the runs.
 

@@ -11,6 +11,7 @@ from shopcast.operators import calendars, profile, quality, reports, runs
 from shopcast.operators.categories import categorize_products as _categorize
 from shopcast.operators.series import series_tail as _series_tail
 from shopcast.plans import base
+from shopcast.plans.base import job
 from shopcast.session import new_work_dir
 from shopcast.sources import tables as T
 
@@ -26,18 +27,22 @@ def write_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+@job
 def clean_order_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean lines, written as a table: filled order fields, imputed SKUs, title codes."""
-    out = out_dir or new_work_dir(spark, "clean_lines")
-    return write_table(spark, base.clean_lines(spark, tables_dir), f"{out}/clean_lines")
+    if out_dir is None:
+        return base.clean_lines(spark, tables_dir)
+    return write_table(spark, base.clean_lines(spark, tables_dir), f"{out_dir}/clean_lines")
 
 
+@job
 def build_order_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Orders table: first non-null fields, local time and line lists per order."""
     out = out_dir or new_work_dir(spark, "orders")
     return write_table(spark, base.orders(spark, tables_dir), f"{out}/orders")
 
 
+@job
 def build_order_features(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Calendar, holiday, weekend, period-count and item-count features of every order.
 
@@ -50,17 +55,21 @@ def build_order_features(spark: SparkSession, tables_dir: str, out_dir: str | No
     return full.select("order_name", *ORDER_FEATURE_COLUMNS)
 
 
+@job
 def build_daily_features(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each shop's gap-free daily series with its window and calendar features, written as a table."""
-    out = out_dir or new_work_dir(spark, "daily_features")
-    return write_table(spark, base.daily_features(spark, tables_dir), f"{out}/daily_features")
+    if out_dir is None:
+        return base.daily_features(spark, tables_dir)
+    return write_table(spark, base.daily_features(spark, tables_dir), f"{out_dir}/daily_features")
 
 
+@job
 def series_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Last 30 days of each shop's daily subtotal."""
     return _series_tail(base.daily_features(spark, tables_dir))
 
 
+@job
 def categorize_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category and category group of every distinct product title."""
     return _categorize(base.raw_lines(spark, tables_dir),
@@ -68,12 +77,14 @@ def categorize_products(spark: SparkSession, tables_dir: str) -> DataFrame:
                        T.read_table(spark, tables_dir, T.CATEGORY_SYNONYMS))
 
 
+@job
 def distinct_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category groups each shop sells, with their line counts."""
     lines = base.categorised_lines(spark, tables_dir, base.raw_lines(spark, tables_dir))
     return lines.groupBy("shop_id", "category_group").agg(F.count(F.lit(1)).alias("lines"))
 
 
+@job
 def daily_category_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily units per shop and category group by UTC date, zero-filled."""
     return base.category_demand(spark, tables_dir)
@@ -81,70 +92,85 @@ def daily_category_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Reports ---------------------------------------------------------------------
 
+@job
 def bar_sum_over_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sum of order total by shipping method over clean lines (once per line)."""
     return reports.group_sum(base.clean_lines(spark, tables_dir), "shipping_method", "total")
 
 
+@job
 def value_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order count and share per payment method."""
     return reports.value_shares(base.orders(spark, tables_dir), "payment_method")
 
 
+@job
 def box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Box-plot numbers of order totals per shop."""
     return reports.box_stats(base.orders(spark, tables_dir))
 
 
+@job
 def histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """30-bin histogram of order totals per shop."""
     return reports.histogram(base.orders(spark, tables_dir))
 
 
+@job
 def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson correlations among order money columns and item count."""
     return reports.correlation_matrix(base.order_features(spark, tables_dir))
 
 
+@job
 def order_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.order_size_distribution(base.order_features(spark, tables_dir))
 
 
+@job
 def order_value_by_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.order_value_by_size(base.order_features(spark, tables_dir))
 
 
+@job
 def revenue_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.orders_by(base.order_features(spark, tables_dir), "year")
 
 
+@job
 def revenue_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.revenue_by_season(base.order_features(spark, tables_dir))
 
 
+@job
 def revenue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.orders_by(base.order_features(spark, tables_dir), "year_month")
 
 
+@job
 def revenue_year_season(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.revenue_year_season(base.order_features(spark, tables_dir))
 
 
+@job
 def refund_cancellation_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.refund_cancellation_by_month(base.order_features(spark, tables_dir))
 
 
+@job
 def orders_in_date_range(spark: SparkSession, tables_dir: str,
                          start: dt.date = REPORT_START, end: dt.date = REPORT_END) -> DataFrame:
     """Orders created between two local dates, both whole days included."""
     return reports.orders_in_date_range(base.orders(spark, tables_dir), start, end)
 
 
+@job
 def explode_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per priced line: order, position, trimmed name and price."""
     return reports.explode_order_lines(base.clean_lines(spark, tables_dir))
 
 
+@job
 def top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top 20 title fragments per shop by units sold."""
     return reports.top_products(base.raw_lines(spark, tables_dir))
@@ -156,15 +182,18 @@ def _priced_lines_with_order(spark: SparkSession, tables_dir: str, columns) -> D
     return lines.join(feats, "order_name")
 
 
+@job
 def product_yearly_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Item by year matrix of mean unit price per shop, 0 for years without sales."""
     return reports.product_yearly_price(_priced_lines_with_order(spark, tables_dir, ["year"]))
 
 
+@job
 def price_yoy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.price_yoy(product_yearly_price(spark, tables_dir))
 
 
+@job
 def top_price_increases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_price_increases(price_yoy(spark, tables_dir))
 
@@ -174,20 +203,24 @@ def _holiday_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines.where(F.col("is_holiday"))
 
 
+@job
 def holiday_item_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.holiday_item_stats(_holiday_lines(spark, tables_dir))
 
 
+@job
 def items_per_holiday(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _holiday_lines(spark, tables_dir).groupBy("holiday_name").agg(
         F.count(F.lit(1)).alias("lines"))
 
 
+@job
 def top_holiday_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = _holiday_lines(spark, tables_dir).groupBy("item").agg(F.count(F.lit(1)).alias("lines"))
     return reports.top_n(counts, [], [F.col("lines").desc(), F.col("item").asc()], 10, ["item", "lines"])
 
 
+@job
 def category_revenue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units and line revenue per shop, category group and order month."""
     lines = base.categorised_lines(spark, tables_dir)
@@ -197,30 +230,37 @@ def category_revenue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # Profiles and quality ----------------------------------------------------------
 
+@job
 def profile_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.profile_columns(base.raw_lines(spark, tables_dir))
 
 
+@job
 def profile_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.profile_duplicates(base.raw_lines(spark, tables_dir))
 
 
+@job
 def profile_describe(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.profile_describe(base.raw_lines(spark, tables_dir))
 
 
+@job
 def table_extent(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.table_extent(base.raw_lines(spark, tables_dir))
 
 
+@job
 def split_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.split_by_type(spark, base.raw_lines(spark, tables_dir))
 
 
+@job
 def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.preview_rows(base.raw_lines(spark, tables_dir))
 
 
+@job
 def validate_order_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Problem lines (unusable quantity or price, bad creation time, missing total).
 
@@ -234,48 +274,58 @@ def validate_order_lines(spark: SparkSession, tables_dir: str, out_dir: str | No
     return problems
 
 
+@job
 def sku_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.sku_name_conflicts(base.raw_lines(spark, tables_dir))
 
 
+@job
 def late_order_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.late_order_arrivals(base.raw_lines(spark, tables_dir))
 
 
+@job
 def duplicate_order_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duplicate_order_exports(base.raw_lines(spark, tables_dir))
 
 
 # Calendars and the run log -------------------------------------------------------
 
+@job
 def shopping_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     return calendars.shopping_calendar(base.raw_lines(spark, tables_dir))
 
 
+@job
 def observance_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return calendars.observance_flags(base.raw_lines(spark, tables_dir),
                                       T.read_table(spark, tables_dir, T.OBSERVANCES))
 
 
+@job
 def select_latest_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.select_latest_model(T.read_table(spark, tables_dir, T.TRAINING_RUNS))
 
 
+@job
 def run_history_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.run_history_report(T.read_table(spark, tables_dir, T.TRAINING_RUNS))
 
 
 # Approximate reports for very large tables -------------------------------------
 
+@job
 def approx_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.approx_quantiles(base.orders(spark, tables_dir))
 
 
+@job
 def approx_distinct_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = base.raw_lines(spark, tables_dir).select("shop_id", "order_name", "email")
     months = base.order_features(spark, tables_dir).select("order_name", "year_month")
     return reports.approx_distinct_customers(lines.join(months, "order_name"))
 
 
+@job
 def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.heavy_hitters(base.raw_lines(spark, tables_dir))
