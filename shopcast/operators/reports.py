@@ -298,3 +298,35 @@ def filter_rows(df: DataFrame, column: str, value) -> DataFrame:
 def xy_series(df: DataFrame, x: str, y: str, color: str | None = None) -> DataFrame:
     """The x, y and optional colour columns of a line, scatter or bar chart."""
     return df.select(x, y, *([color] if color else []))
+
+
+def category_share_by_month(monthly: DataFrame, keys=("shop_id",)) -> DataFrame:
+    """Each category group's share of its shop's monthly units and line revenue.
+
+    ``monthly`` is the output of :func:`category_revenue_by_month`; the
+    window runs over the categories of one shop and month, a handful of rows.
+    """
+    month = Window.partitionBy(*keys, "year_month")
+    return monthly.select(
+        *keys, "year_month", "category_group", "units", "revenue",
+        F.try_divide(F.col("units").cast("double"), F.sum("units").over(month)).alias("unit_share"),
+        F.try_divide(F.col("revenue"), F.sum("revenue").over(month)).alias("revenue_share"))
+
+
+def repeat_customers_by_month(orders: DataFrame, keys=("shop_id",)) -> DataFrame:
+    """Customers per shop and month, split into first-time and returning ones.
+
+    ``orders`` carries ``customer`` (normalised contact) and ``year_month``.
+    A customer returns in a month when an earlier month already had an
+    order of theirs.  Customers are grouped first, so no window ever spans a
+    whole shop.
+    """
+    active = (orders.where(F.col("customer").isNotNull() & F.col("year_month").isNotNull())
+              .select(*keys, "customer", "year_month").distinct())
+    first = active.groupBy(*keys, "customer").agg(F.min("year_month").alias("_first"))
+    tagged = active.join(first, [*keys, "customer"])
+    return tagged.groupBy(*keys, "year_month").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count_if(F.col("year_month") > F.col("_first")).cast("bigint").alias("returning")).select(
+        *keys, "year_month", "customers", "returning",
+        (F.col("returning") / F.col("customers")).alias("returning_share"))

@@ -228,6 +228,22 @@ def category_revenue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame
     return reports.category_revenue_by_month(lines.join(months, "order_name"))
 
 
+@job
+def category_share_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each category group in its shop's monthly units and line revenue."""
+    return reports.category_share_by_month(category_revenue_by_month(spark, tables_dir))
+
+
+@job
+def repeat_customers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers per shop and month (trimmed, lower-cased email) and how many had ordered before."""
+    contacts = (base.raw_lines(spark, tables_dir)
+                .select("order_name", F.lower(F.trim("email")).alias("customer"))
+                .where(F.col("customer").isNotNull()).distinct())
+    months = base.order_features(spark, tables_dir).select("order_name", "shop_id", "year_month")
+    return reports.repeat_customers_by_month(contacts.join(months, "order_name"))
+
+
 # Profiles and quality ----------------------------------------------------------
 
 @job
