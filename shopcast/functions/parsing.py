@@ -29,6 +29,15 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Leading or trailing white space, including no-break and other Unicode spaces.
+EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
+
+
+def trim_space(text: str | Column) -> Column:
+    """Text without leading and trailing white space of any kind."""
+    return F.regexp_replace(_col(text), EDGE_SPACE, "")
+
+
 def parse_number(text: str | Column) -> Column:
     """Finite double from number text, else null.
 

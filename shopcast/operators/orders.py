@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopcast.functions.calendar import ORDER_WEEKEND_DAYS, season, weekday_monday0
-from shopcast.functions.parsing import local_export_time, parse_number, parse_quantity
+from shopcast.functions.parsing import local_export_time, parse_number, parse_quantity, trim_space
 from shopcast.operators.clean import first_non_null
 from shopcast.operators.lookup import bounded_broadcast
 
@@ -43,7 +43,7 @@ def build_order_table(clean: DataFrame) -> DataFrame:
     """
     line = F.struct(
         F.col("line_seq"),
-        F.trim(F.col("item_name")).alias("name"),
+        trim_space("item_name").alias("name"),
         F.col("sku"),
         F.col("item_code"),
         parse_number(F.col("price")).alias("price"),

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopcast.functions.calendar import SEASONS
-from shopcast.functions.parsing import parse_number, parse_quantity
+from shopcast.functions.parsing import parse_number, parse_quantity, trim_space
 
 ORDER_MONEY_COLUMNS = ("subtotal", "shipping", "total", "discount_amount", "item_count")
 HISTOGRAM_BINS = 30
@@ -166,7 +166,7 @@ def explode_order_lines(clean: DataFrame) -> DataFrame:
     positioned = clean.select("order_name", "shop_id", "item_name", "price",
                               F.row_number().over(w).cast("int").alias("position"))
     priced = positioned.select("order_name", "shop_id", "position",
-                               F.trim("item_name").alias("item"),
+                               trim_space("item_name").alias("item"),
                                parse_number("price").alias("price"))
     return priced.where(F.col("price").isNotNull())
 
@@ -263,7 +263,7 @@ def approx_quantiles(orders: DataFrame, value: str = "total", keys=("shop_id",),
 
 def approx_distinct_customers(lines: DataFrame, keys=("shop_id",), rsd: float = 0.01) -> DataFrame:
     """Estimated distinct customers (normalised email) and exact orders per key and month."""
-    contact = F.lower(F.trim(F.col("email")))
+    contact = F.lower(trim_space("email"))
     usable = lines.where(F.col("email").isNotNull() & F.col("year_month").isNotNull())
     return usable.groupBy(*keys, "year_month").agg(
         F.approx_count_distinct(contact, rsd).cast("double").alias("customers"),
@@ -276,7 +276,7 @@ def heavy_hitters(lines: DataFrame, keys=("shop_id",), support: float = 0.01) ->
     Counting is a partial aggregate, so each task ships one row per product
     it saw; the counts are exact, which is within any error bound.
     """
-    product = F.lower(F.trim(F.col("item_name")))
+    product = F.lower(trim_space("item_name"))
     counts = lines.groupBy(*keys, product.alias("product")).agg(F.count(F.lit(1)).alias("_c"))
     totals = lines.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     withn = counts.join(totals, list(keys))

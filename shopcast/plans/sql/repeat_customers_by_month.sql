@@ -1,5 +1,5 @@
 , contacts AS (
-  SELECT DISTINCT order_name, lower(trim(email)) AS customer FROM raw WHERE email IS NOT NULL),
+  SELECT DISTINCT order_name, lower(regexp_replace(email, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) AS customer FROM raw WHERE email IS NOT NULL),
 active AS (
   SELECT DISTINCT f.shop_id, c.customer, f.year_month
   FROM contacts c JOIN feats f USING (order_name) WHERE f.year_month IS NOT NULL),

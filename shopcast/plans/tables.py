@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shopcast.operators import calendars, profile, quality, reports, runs
 from shopcast.operators.categories import categorize_products as _categorize
 from shopcast.operators.series import series_tail as _series_tail
+from shopcast.functions.parsing import trim_space
 from shopcast.plans import base
 from shopcast.plans.base import job
 from shopcast.session import new_work_dir
@@ -238,7 +239,7 @@ def category_share_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeat_customers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers per shop and month (trimmed, lower-cased email) and how many had ordered before."""
     contacts = (base.raw_lines(spark, tables_dir)
-                .select("order_name", F.lower(F.trim("email")).alias("customer"))
+                .select("order_name", F.lower(trim_space("email")).alias("customer"))
                 .where(F.col("customer").isNotNull()).distinct())
     months = base.order_features(spark, tables_dir).select("order_name", "shop_id", "year_month")
     return reports.repeat_customers_by_month(contacts.join(months, "order_name"))

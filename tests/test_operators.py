@@ -240,3 +240,9 @@ def test_cleaning_is_partition_independent(spark, data_root):
     b = clean_order_lines(raw.repartition(7, "item_name").sortWithinPartitions(F.rand(3)))
     cols = a.columns
     assert sorted(map(tuple, a.select(cols).collect()), key=str) == sorted(map(tuple, b.select(cols).collect()), key=str)
+
+
+def test_trim_space_removes_unicode_edges(spark):
+    from shopcast.functions.parsing import trim_space
+    df = spark.createDataFrame([("\u00a0 Hand Towel \t\u2009",), ("  ",), (None,)], "s string")
+    assert rows(df.select(trim_space("s").alias("t")), "t") == [("Hand Towel",), ("",), (None,)]
