@@ -245,4 +245,4 @@ def test_cleaning_is_partition_independent(spark, data_root):
 def test_trim_space_removes_unicode_edges(spark):
     from shopcast.functions.parsing import trim_space
     df = spark.createDataFrame([("\u00a0 Hand Towel \t\u2009",), ("  ",), (None,)], "s string")
-    assert rows(df.select(trim_space("s").alias("t")), "t") == [("Hand Towel",), ("",), (None,)]
+    assert rows(df.select(trim_space("s").alias("t")), "t") == [("Hand Towel",), ("",), (None,)]
