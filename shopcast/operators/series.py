@@ -35,12 +35,6 @@ GROWTH_SUFFIX = {"day": "1d", "week": "1w", "month": "1m", "season": "1s"}
 PRE_HOLIDAY_DAYS = 7
 
 
-def date_spine(active: DataFrame, keys, date_col: str = "date") -> DataFrame:
-    """One row per key and day from the key's first to last active day."""
-    span = active.groupBy(*keys).agg(F.min(date_col).alias("_lo"), F.max(date_col).alias("_hi"))
-    return span.select(*keys, F.explode(F.sequence("_lo", "_hi")).alias(date_col))
-
-
 def gap_fill(daily: DataFrame, keys, zero_columns, date_col: str = "date") -> DataFrame:
     """Add the missing days of each series, with ``zero_columns`` 0 on them.
 
