@@ -43,15 +43,25 @@ def drop_unneeded_columns(df: DataFrame) -> DataFrame:
 def drop_empty_columns(df: DataFrame, keep=REQUIRED_ORDER_LINE_COLUMNS) -> DataFrame:
     """Drop columns with no non-null value, except the ones in ``keep``.
 
-    One aggregate pass flags every candidate column at once (a partial
-    aggregate per task, one tiny row to the driver).  Columns the later jobs
-    need are kept even when empty, so an all-null field cannot break them.
+    Each candidate column is probed for a single non-null value with
+    ``take(1)``: the null filter reaches the scan and the probe stops at its
+    first hit, so a filled column costs about one row group and only a truly
+    empty column is read through (cheaply, it holds no values).  The probes
+    run concurrently.  Columns the later jobs need are kept even when empty,
+    so an all-null field cannot break them.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     candidates = [c for c in df.columns if c not in keep]
     if not candidates:
         return df
-    flags = df.agg(*[F.max(F.col(c).isNotNull()).alias(c) for c in candidates]).first()
-    return df.drop(*[c for c in candidates if not flags[c]])
+
+    def filled(column: str) -> bool:
+        return bool(df.select(column).where(F.col(column).isNotNull()).take(1))
+
+    with ThreadPoolExecutor(min(8, len(candidates))) as pool:
+        present = dict(zip(candidates, pool.map(filled, candidates)))
+    return df.drop(*[c for c in candidates if not present[c]])
 
 
 def forward_fill(df: DataFrame, columns, partition_by=("shop_id",), order_by: str = "line_seq",
