@@ -220,14 +220,21 @@ def price_yoy(yearly: DataFrame, keys=("shop_id",)) -> DataFrame:
 
 
 def top_price_increases(yoy: DataFrame, n: int = 20, keys=("shop_id",)) -> DataFrame:
-    """Top ``n`` items per key by price change in its latest year, undefined changes last."""
-    latest = yoy.groupBy(*keys).agg(F.max("year").alias("year"))
-    last_year = yoy.join(latest, [*keys, "year"], "left_semi")
+    """Top ``n`` items per key by price change in its latest year, undefined changes last.
+
+    One ranking per key orders the latest year first, so the key's top rows
+    of that year come first; Spark keeps only ``n`` rows per key and task
+    before the shuffle, and no second pass is needed to find the latest year.
+    """
     # Rank on the change rounded far below money precision, so equal changes
     # reached by different floating-point summation orders tie and fall back
     # to the item name.
-    key = F.round("pct_change", 9).desc_nulls_last()
-    return top_n(last_year, keys, [key, F.col("item").asc()], n, ["item", "pct_change"])
+    w = Window.partitionBy(*keys).orderBy(
+        F.col("year").desc(), F.round("pct_change", 9).desc_nulls_last(), F.col("item").asc())
+    ranked = yoy.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
+    latest = F.max("year").over(Window.partitionBy(*keys))
+    return (ranked.withColumn("_latest", latest).where(F.col("year") == F.col("_latest"))
+            .select(*keys, "rank", "item", "pct_change"))
 
 
 def holiday_item_stats(holiday_lines: DataFrame) -> DataFrame:

@@ -246,3 +246,13 @@ def test_trim_space_removes_unicode_edges(spark):
     from shopcast.functions.parsing import trim_space
     df = spark.createDataFrame([("\u00a0 Hand Towel \t\u2009",), ("  ",), (None,)], "s string")
     assert rows(df.select(trim_space("s").alias("t")), "t") == [("Hand Towel",), ("",), (None,)]
+
+
+def test_top_price_increases_only_latest_year(spark):
+    yoy = spark.createDataFrame(
+        [(1, "a", 2024, 5.0), (1, "b", 2024, None), (1, "c", 2023, 50.0), (1, "d", 2023, 40.0),
+         (2, "x", 2023, 1.0)],
+        "shop_id long, item string, year int, pct_change double")
+    out = reports.top_price_increases(yoy, n=3).orderBy("shop_id", "rank")
+    assert rows(out, "shop_id", "rank", "item", "pct_change") == [
+        (1, 1, "a", 5.0), (1, 2, "b", None), (2, 1, "x", 1.0)]
