@@ -19,6 +19,7 @@ from shopcast.operators.series import build_daily_features, daily_category_deman
 from shopcast.plans import base, models
 from shopcast.plans.base import job
 from shopcast.session import new_work_dir
+from shopcast.sources import store
 from shopcast.sources import tables as T
 from shopcast.sources.versions import CurrentLines, LineStore, read_export
 
@@ -59,10 +60,10 @@ def ingest_order_upload(spark: SparkSession, tables_dir: str, store_root: str |
     and version count per shop are written as a report beside the store.
     """
     root = store_root or new_work_dir(spark, "dataset")
-    store = LineStore(spark, root)
-    store.load(read_export(spark, T.table_path(tables_dir, T.ORDER_LINES)))
-    store.versions().write.mode("overwrite").parquet(f"{root}/version_report")
-    return store.positions()
+    line_store = LineStore(spark, root)
+    line_store.load(read_export(spark, T.table_path(tables_dir, T.ORDER_LINES)))
+    line_store.versions().write.mode("overwrite").parquet(f"{root}/version_report")
+    return line_store.positions()
 
 
 @job
@@ -77,7 +78,8 @@ RETRAIN_COLUMNS = "shop_id bigint, task string, category string, n_train_rows bi
 
 
 @job
-def retrain_models(spark: SparkSession, tables_dir: str, work_root: str | None = None) -> DataFrame:
+def retrain_models(spark: SparkSession, tables_dir: str, work_root: str | None = None,
+                   forest_params: dict | None = None) -> DataFrame:
     """Append the newest uploads, rebuild features, fit and save every shop's forests, log the runs.
 
     The new files become dataset versions first; training reads the latest
@@ -85,9 +87,9 @@ def retrain_models(spark: SparkSession, tables_dir: str, work_root: str | None =
     tails are written.
     """
     root = work_root or new_work_dir(spark, "retrain")
-    store = LineStore(spark, f"{root}/dataset")
-    store.load(base.raw_lines(spark, tables_dir))
-    lines = store.snapshot().drop("version", "snapshot_version")
+    line_store = LineStore(spark, f"{root}/dataset")
+    line_store.load(base.raw_lines(spark, tables_dir))
+    lines = line_store.snapshot().drop("version", "snapshot_version")
     tables = prepare_tables(spark, lines, T.read_table(spark, tables_dir, T.PUBLIC_HOLIDAYS), f"{root}/prepared")
     terms = T.read_table(spark, tables_dir, T.CATEGORY_TERMS)
     synonyms = T.read_table(spark, tables_dir, T.CATEGORY_SYNONYMS)
@@ -95,8 +97,12 @@ def retrain_models(spark: SparkSession, tables_dir: str, work_root: str | None =
                     f"{root}/prepared/category_demand")
     budget = models._history_budget(spark, tables_dir)
     model_root = f"{root}/models"
-    sales = models.train_sales_from(spark, tables["daily_features"], budget, model_root)
-    demand_fits = models.train_demand_from(spark, demand, model_root)
+    pending: list = []
+    sales = models.train_sales_from(spark, tables["daily_features"], budget, model_root, forest_params,
+                                    pending=pending)
+    demand_fits = models.train_demand_from(spark, demand, model_root, forest_params, pending=pending)
+    for log in pending:
+        store.append_runs(*log)
     rows = [(r["shop_id"], models.SALES, None, r["n_train_rows"], r["status"], r["rmse"], r["mae"],
              r["r2"], r["mape"]) for r in sales]
     rows += [(r["shop_id"], models.DEMAND, r["category_group"], r["n_train_rows"], r["status"], r["rmse"],

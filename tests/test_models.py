@@ -105,3 +105,17 @@ def test_grid_search_skips_failures(spark):
     assert len(scores) == 2 * len(orders)
     assert any(r["mae"] is None for r in scores if r["shop_id"] == 1)
     assert any(r["mae"] is not None for r in scores if r["shop_id"] == 2)
+
+
+def test_retraining_versions_fits_and_logs_last(spark, data_root, scratch):
+    from shopcast.plans import batch
+    from shopcast.sources import store
+    from shopcast.sources.versions import LineStore
+    out = batch.retrain_models(spark, str(data_root / "sf0.001"), work_root=scratch, forest_params=SMALL_FOREST)
+    rows = out.collect()
+    assert {r["task"] for r in rows} == {"sales", "demand"}
+    assert all(r["status"] in ("ok", "skipped") for r in rows)
+    assert all(r["rmse"] is None or r["rmse"] >= 0 for r in rows)
+    log = store.read_run_log(spark, f"{scratch}/models").collect()
+    assert len(log) == len(rows)
+    assert LineStore(spark, f"{scratch}/dataset").versions().first()["versions"] > 1
