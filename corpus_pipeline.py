@@ -3,6 +3,10 @@
 ``STAGES`` run in order.  Each takes the documents its predecessor kept, and the
 table it returns is written and read again before the next one starts, so a
 lost executor or a stopped run costs one stage at most.
+
+Columns beyond ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars`` pass
+through; only the last stage replaces ones that have its results' names.
+Documents with a null text are dropped by the first stage, as they have no letters.
 """
 
 from __future__ import annotations
@@ -16,18 +20,26 @@ from shopcast.session import new_work_dir
 LEAST_LANGUAGE_SCORE = 0.3   # a document below it is in none of the known languages
 
 
+def _own(docs: DataFrame, taken: tuple[str, ...]) -> tuple[DataFrame, list]:
+    """``docs`` with columns that share a name with ``taken`` set aside, and the columns that bring them back."""
+    aside = {c: f"_own_{c}" for c in docs.columns if c.lower() in taken}
+    return docs.withColumnsRenamed(aside), [F.col(f"`{aside.get(c, c)}`").alias(c) for c in docs.columns]
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without letters and those that fit no language."""
-    named = language.identify_languages(docs, language.fit_language_model(docs))
+    own, columns = _own(docs, ("language",))
+    named = language.identify_languages(own, language.fit_language_model(docs))
     known = (F.col("language.lang_pred") != language.UNDETERMINED) & (F.col("language.score") >= LEAST_LANGUAGE_SCORE)
-    return named.where(known).select(docs.columns)
+    return named.where(known).select(columns)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut cross-site boilerplate; a document that was nothing else goes."""
-    cleaned = boilerplate.remove_boilerplate(docs, new_work_dir(spark, "boilerplate"))
+    own, columns = _own(docs, ("n_lines", "n_removed"))
+    cleaned = boilerplate.remove_boilerplate(own, new_work_dir(spark, "boilerplate"))
     cleaned = cleaned.where((F.col("n_removed") == 0) | (F.trim("text") != ""))
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

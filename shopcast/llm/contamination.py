@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopcast.functions.shipping import ship_by_value
 from shopcast.llm.arrays import utf8_view
@@ -174,7 +175,7 @@ def count_hit_words(found: Column) -> Column:
     return F.aggregate(found["hits"], F.lit(0).cast("long"), lambda n, hit: n + hit["stop"] - hit["first"])
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(T.StringType())
 def cut_passages(texts: pa.Array, hits: pa.Array) -> pa.Array:
     """The texts without their marked word ranges; what stands between words goes with the passage."""
     out = []

@@ -180,6 +180,8 @@ def _document_means(net: ByteGru, data: np.ndarray, bounds: np.ndarray) -> np.nd
     start = bounds[:-1][owner] + (np.arange(len(owner)) - first[owner]) * WINDOW
     size = np.minimum(WINDOW, bounds[1:][owner] - start)
     total = np.zeros((len(sizes), len(net.languages)))
+    if not net.languages:
+        return total
     order = np.argsort(-size, kind="stable")
     step = np.arange(WINDOW)
     for at in range(0, len(order), LANES):

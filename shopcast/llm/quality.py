@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopcast.functions.shipping import ship_by_value
 from shopcast.llm.arrays import hash_below, held_out, utf8_view
@@ -131,7 +132,7 @@ def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior:
     return model
 
 
-@F.arrow_udf("array<float>")
+@F.arrow_udf(T.ArrayType(T.FloatType()))
 def features_of(texts: pa.Array) -> pa.Array:
     """Feature row of each text."""
     rows = text_features(*utf8_view(texts))

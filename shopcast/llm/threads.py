@@ -19,13 +19,14 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from shopcast.functions.shipping import ship_by_value
 
 ship_by_value(__name__)
 
-SPLIT = "struct<body:string,levels:array<bigint>>"
+SPLIT = T.StructType([T.StructField("body", T.StringType()), T.StructField("levels", T.ArrayType(T.LongType()))])
 BUCKET_ROWS = 20_000    # messages matched together in order
 
 QUOTED = re.compile(r"^[ \t]*((?:>[ \t]?)+)")
