@@ -58,12 +58,16 @@ def black_friday(year: Column) -> Column:
     return F.date_add(nth_weekday(year, 11, 3, 4), 1)
 
 
+def shopping_event_dates(year: Column) -> list[tuple[str, Column]]:
+    """Name and date of every shopping event of a year."""
+    fixed = [(name, F.make_date(year, F.lit(m), F.lit(d))) for name, m, d in FIXED_SHOPPING_EVENTS]
+    return [*fixed, (BLACK_FRIDAY, black_friday(year))]
+
+
 def shopping_events(years: DataFrame, year_col: str = "year") -> DataFrame:
     """One row per year and shopping event: ``(year, event, date)``."""
     y = F.col(year_col).cast("int")
-    events = [F.struct(F.lit(name).alias("event"), F.make_date(y, F.lit(m), F.lit(d)).alias("date"))
-              for name, m, d in FIXED_SHOPPING_EVENTS]
-    events.append(F.struct(F.lit(BLACK_FRIDAY).alias("event"), black_friday(y).alias("date")))
+    events = [F.struct(F.lit(name).alias("event"), date.alias("date")) for name, date in shopping_event_dates(y)]
     return (years.select(y.alias("year"), F.inline(F.array(*events)))
             .select("year", "event", "date"))
 

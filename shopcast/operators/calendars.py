@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shopcast.functions.calendar import shopping_events
 from shopcast.functions.parsing import local_export_date, local_export_time
-from shopcast.operators.lookup import bounded_broadcast
 
 
 def shopping_calendar(lines: DataFrame) -> DataFrame:
@@ -36,7 +35,7 @@ def observance_flags(lines: DataFrame, observances: DataFrame) -> DataFrame:
     d = local_export_date("created_at")
     span = lines.agg(F.min(d).alias("lo"), F.max(d).alias("hi")).where(F.col("lo").isNotNull())
     days = span.select(F.explode(F.sequence("lo", "hi")).alias("date"))
-    flags = bounded_broadcast(observance_days(observances))
+    flags = observance_days(observances)
     joined = days.join(flags, "date", "left")
     return joined.select("date",
                          F.coalesce(F.col("is_fasting"), F.lit(0)).cast("int").alias("is_fasting"),

@@ -1,63 +1,57 @@
 """Product categories from free-text titles.
 
-The vocabulary is a small table of terms in priority order.  It becomes one
-regular expression: at each position the terms are tried in priority order,
-and the engine scans left to right, so the leftmost match wins and priority
-breaks ties at the same start.  Synonyms fold the matched wording into a
-category through a map literal.  Both run per line inside code generation,
-with no join against the line table.
+The vocabulary is a table of terms in priority order.  Every accepted spelling
+of every term becomes one row, every distinct title is cut into its runs of
+whole words, and the two are joined: the leftmost match wins, and priority
+breaks ties at the same start.  Synonyms then fold the matched wording into a
+category.  Neither table has a size limit, and the line table only joins the
+categories of its distinct titles.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopcast.operators.lookup import collect_small
-
 # Categories too small to model on their own; they join "other".
 MINOR_CATEGORIES = ("beach mat", "curtain", "bag", "bundle", "pouch", "candle")
 OTHER = "other"
 
-# A vocabulary or synonym list beyond this many entries is not a lookup.
-MAX_VOCABULARY = 10_000
-
-# Characters that make a word continue: letters, digits and underscore.
-_WORD_CHAR = r"[\p{L}\p{Nd}_]"
-
-
-def term_pattern(term: str) -> str:
-    """Regex for one term: inner spaces optional, last letter optional, optional plural s."""
-    term = term.strip().lower()
-    head, last = term[:-1], term[-1]
-    body = "".join(" ?" if ch == " " else re.escape(ch) for ch in head)
-    return f"{body}(?:{re.escape(last)})?s?"
-
-
-def vocabulary_pattern(terms: list[str]) -> str:
-    """One alternation over ``terms`` (highest priority first), whole words only."""
-    alternation = "|".join(term_pattern(t) for t in terms)
-    return f"(?<!{_WORD_CHAR})({alternation})(?!{_WORD_CHAR})"
-
-
-def load_vocabulary(terms: DataFrame, synonyms: DataFrame) -> tuple[str, dict[str, str]]:
-    """Read the two small lookup tables into a pattern and a synonym dict."""
-    term_rows = collect_small(terms.select("priority", "term"), MAX_VOCABULARY, "category_terms")
-    ordered = [r["term"] for r in sorted(term_rows, key=lambda r: (r["priority"], r["term"]))]
-    syn_rows = collect_small(synonyms.select("variant", "category"), MAX_VOCABULARY,
-                             "category_synonyms")
-    return vocabulary_pattern(ordered), {r["variant"]: r["category"] for r in syn_rows}
-
-
-def category_of(title: Column, pattern: str, synonyms: dict[str, str]) -> Column:
-    """Category of a title: the synonym of the matched text, else the text; null without a match."""
-    matched = F.nullif(F.regexp_extract(F.lower(title), pattern, 1), F.lit(""))
-    if not synonyms:
-        return matched
-    mapping = F.create_map(*[F.lit(x) for kv in sorted(synonyms.items()) for x in kv])
-    return F.coalesce(F.try_element_at(mapping, matched), matched)
+# Words (letters, digits and underscores) and what stands between them.
+_PIECES = r"[\p{L}\p{Nd}_]+|[^\p{L}\p{Nd}_]+"
+_WORD = r"^[\p{L}\p{Nd}_]"
+
+
+def term_spellings(terms: DataFrame) -> DataFrame:
+    """``spelling`` and smallest ``priority`` of everything the terms match.
+
+    Inner spaces are optional, so is the last letter, and so is a plural s.
+    """
+    words = F.split(F.trim(F.lower("term")), " ")
+    joined = F.aggregate(F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 1, 1),
+                         lambda made, word: F.flatten(F.transform(made, lambda m: F.array(
+                             F.concat(m, word), F.concat(m, F.lit(" "), word)))))
+    short = lambda s: F.substring(s, F.lit(1), F.length(s) - 1)
+    endings = F.flatten(F.transform(joined, lambda s: F.array(
+        s, F.concat(s, F.lit("s")), short(s), F.concat(short(s), F.lit("s")))))
+    return (terms.select("priority", F.explode(endings).alias("spelling")).where(F.col("spelling").rlike(_WORD))
+            .groupBy("spelling").agg(F.min("priority").alias("priority")))
+
+
+def title_categories(titles: DataFrame, terms: DataFrame, synonyms: DataFrame, title: str = "item_name") -> DataFrame:
+    """``title`` and ``category`` of every distinct title that matches a term."""
+    spellings = term_spellings(terms)
+    most_words = terms.agg(F.max(F.size(F.regexp_extract_all("term", F.lit(_PIECES), F.lit(0))))).first()[0] or 1
+    pieces = (titles.select(title).distinct()
+              .select(title, F.regexp_extract_all(F.lower(title), F.lit(_PIECES), F.lit(0)).alias("pieces")))
+    runs = (pieces.select(title, "pieces", F.posexplode("pieces").alias("at", "word")).where(F.col("word").rlike(_WORD))
+            .select(title, "at", F.explode(F.transform(
+                F.sequence(F.lit(1), F.lit(most_words), F.lit(2)),
+                lambda n: F.array_join(F.slice("pieces", F.col("at") + 1, n), ""))).alias("spelling")))
+    first = (runs.join(spellings, "spelling").groupBy(title)
+             .agg(F.min_by("spelling", F.struct("at", "priority", -F.length("spelling"))).alias("variant")))
+    folded = synonyms.groupBy("variant").agg(F.min("category").alias("category"))
+    return first.join(folded, "variant", "left").select(title, F.coalesce("category", "variant").alias("category"))
 
 
 def category_group(category: Column) -> Column:
@@ -68,15 +62,15 @@ def category_group(category: Column) -> Column:
 def with_category_group(lines: DataFrame, terms: DataFrame, synonyms: DataFrame,
                         title: str = "item_name") -> DataFrame:
     """Add ``category_group`` to every line."""
-    pattern, mapping = load_vocabulary(terms, synonyms)
-    return lines.withColumn("category_group", category_group(category_of(F.col(title), pattern, mapping)))
+    found = title_categories(lines, terms, synonyms, title).select(title, category_group(F.col("category")).alias("_group"))
+    return (lines.join(found, title, "left")
+            .select(*lines.columns, F.coalesce("_group", F.lit(OTHER)).alias("category_group")))
 
 
 def categorize_products(lines: DataFrame, terms: DataFrame, synonyms: DataFrame,
                         title: str = "item_name") -> DataFrame:
     """One row per distinct title with its ``category`` and ``category_group``."""
-    pattern, mapping = load_vocabulary(terms, synonyms)
-    category = category_of(F.col(title), pattern, mapping)
-    return (lines.select(title).distinct()
-            .select(F.col(title).alias("item_name"), category.alias("category"))
-            .select("item_name", "category", category_group(F.col("category")).alias("category_group")))
+    titles = lines.select(title).distinct()
+    found = title_categories(titles, terms, synonyms, title)
+    return (titles.join(found, title, "left")
+            .select(F.col(title).alias("item_name"), "category", category_group(F.col("category")).alias("category_group")))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopcast.session import new_work_dir
 from shopcast.sources.tables import REQUIRED_ORDER_LINE_COLUMNS, require_columns
 
 # Export fields the jobs never use: billing details and store bookkeeping.
@@ -116,26 +117,24 @@ def impute_sku(df: DataFrame, keys=("shop_id",), name: str = "item_name", sku: s
 def dense_codes(values: DataFrame, column: str, code: str, partitions: int | None = None) -> DataFrame:
     """0-based rank of each distinct ``column`` value in code-point order.
 
-    The distinct values are range-partitioned and sorted inside each
-    partition; a value's code is its position in its partition plus the
-    number of values in all earlier partitions.  Only the per-partition
-    counts (one number per partition) reach the driver, and they come back
-    as a literal array, so no task ever sees all values and no second range
-    pass is needed.  The ranked values stay persisted (memory and disk) for
-    the plan that uses them; a lost block is rebuilt from lineage with the
-    same range boundaries.
+    The distinct values are range-partitioned, sorted inside each partition
+    and written to the job's work folder; a value's code is its position in
+    its partition plus the number of values in all earlier partitions.  Only
+    the per-partition counts reach the driver.  Every call ranks the values
+    its input holds at that time.
     """
-    from pyspark import StorageLevel
-
+    spark = values.sparkSession
     distinct = values.select(column).where(F.col(column).isNotNull()).distinct()
-    n = partitions or values.sparkSession.sparkContext.defaultParallelism
-    ranked = (distinct.repartitionByRange(n, column)
-              .sortWithinPartitions(column)
-              .withColumn("_row_id", F.monotonically_increasing_id())
-              .select(column,
-                      F.shiftright(F.col("_row_id"), 33).cast("int").alias("_part"),
-                      F.col("_row_id").bitwiseAND(F.lit((1 << 33) - 1)).alias("_pos"))
-              .persist(StorageLevel.MEMORY_AND_DISK))
+    n = partitions or spark.sparkContext.defaultParallelism
+    path = f"{new_work_dir(spark, 'codes')}/{code}"
+    (distinct.repartitionByRange(n, column)
+     .sortWithinPartitions(column)
+     .withColumn("_row_id", F.monotonically_increasing_id())
+     .select(column,
+             F.shiftright(F.col("_row_id"), 33).cast("int").alias("_part"),
+             F.col("_row_id").bitwiseAND(F.lit((1 << 33) - 1)).alias("_pos"))
+     .write.parquet(path))
+    ranked = spark.read.parquet(path)
     sizes = {r["_part"]: r["_n"] for r in
              ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).collect()}
     offsets, running = [], 0
@@ -189,6 +188,16 @@ def clean_order_lines(raw: DataFrame, fill_bucket_width: int = FILL_BUCKET_WIDTH
     return df.select(*ordered, *rest, "item_code")
 
 
+def fill_order_fields(raw: DataFrame) -> DataFrame:
+    """Lines with their order fields filled, for reports on orders.
+
+    What reports do not show is left out: SKUs stay as exported and titles
+    have no codes (``item_code`` is null).
+    """
+    require_columns(raw, REQUIRED_ORDER_LINE_COLUMNS, "order lines")
+    return forward_fill(raw, ORDER_FILL_COLUMNS).withColumn("item_code", F.lit(None).cast("bigint"))
+
+
 def first_non_null(column: str, order_by: str = "line_seq") -> Column:
     """Aggregate: the value of ``column`` on the first row, by ``order_by``, where it is set."""
     return F.min_by(F.col(column), F.when(F.col(column).isNotNull(), F.col(order_by)))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from shopcast.functions.calendar import ORDER_WEEKEND_DAYS, season, weekday_monday0
 from shopcast.functions.parsing import local_export_time, parse_number, parse_quantity, trim_space
 from shopcast.operators.clean import first_non_null
-from shopcast.operators.lookup import bounded_broadcast
 
 # Order-level fields taken from the first line of the order that has them.
 ORDER_FIELDS = (
@@ -79,13 +78,14 @@ def build_order_table(clean: DataFrame) -> DataFrame:
     )
 
 
-def build_order_features(orders: DataFrame, holidays: DataFrame) -> DataFrame:
+def build_order_features(orders: DataFrame, holidays: DataFrame, period_counts: bool = True) -> DataFrame:
     """Add calendar, cancellation, holiday, weekend, period-count and basket features.
 
     ``holidays`` has ``holiday_date`` and ``holiday_name``, one row per date.
     Orders without a creation time get null calendar, holiday and period
     columns, ``False`` flags, and count in no period.  The period counts are
-    a grouped aggregate joined back, not an unpartitioned window.
+    a grouped aggregate joined back, not an unpartitioned window; without
+    ``period_counts`` they are null and the orders are read only once.
     """
     t = F.col("created_local")
     base = orders.select(
@@ -101,14 +101,15 @@ def build_order_features(orders: DataFrame, holidays: DataFrame) -> DataFrame:
         F.aggregate(F.col("quantities"), F.lit(0).cast("bigint"),
                     lambda acc, q: acc + q).alias("item_count"),
     )
-    dated = base.where(F.col("year").isNotNull())
-    yearly = dated.groupBy("shop_id", "year").agg(F.count(F.lit(1)).alias("yearly_orders"))
-    monthly = dated.groupBy("shop_id", "year_month").agg(F.count(F.lit(1)).alias("monthly_orders"))
-    calendar = bounded_broadcast(holidays.select(
-        F.col("holiday_date").alias("_date"), "holiday_name").dropDuplicates(["_date"]))
-    joined = (base.join(yearly, ["shop_id", "year"], "left")
-              .join(monthly, ["shop_id", "year_month"], "left")
-              .join(calendar, "_date", "left"))
+    if period_counts:
+        dated = base.where(F.col("year").isNotNull())
+        yearly = dated.groupBy("shop_id", "year").agg(F.count(F.lit(1)).alias("yearly_orders"))
+        monthly = dated.groupBy("shop_id", "year_month").agg(F.count(F.lit(1)).alias("monthly_orders"))
+        base = base.join(yearly, ["shop_id", "year"], "left").join(monthly, ["shop_id", "year_month"], "left")
+    else:
+        base = base.withColumns({c: F.lit(None).cast("bigint") for c in ("yearly_orders", "monthly_orders")})
+    calendar = holidays.select(F.col("holiday_date").alias("_date"), "holiday_name").dropDuplicates(["_date"])
+    joined = base.join(calendar, "_date", "left")
     is_holiday = F.col("holiday_name").isNotNull()
     is_weekend = F.coalesce(weekday_monday0(t).isin(*ORDER_WEEKEND_DAYS), F.lit(False))
     return joined.select(

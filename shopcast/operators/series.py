@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopcast.functions.calendar import cyclic, shopping_events
+from shopcast.functions.calendar import cyclic, shopping_event_dates
 
 DAILY_FEATURE_COLUMNS = (
     "shop_id", "date", "total", "subtotal", "item_count",
@@ -38,20 +38,18 @@ PRE_HOLIDAY_DAYS = 7
 def gap_fill(daily: DataFrame, keys, zero_columns, date_col: str = "date") -> DataFrame:
     """Add the missing days of each series, with ``zero_columns`` 0 on them.
 
-    Each series' active days are packed into one map row (bounded by the
-    number of calendar days), the full day range is exploded from it and
-    each day looks its values up.  The upstream plan runs once and no join
-    is needed.
+    Each active day is repeated up to the day before the next one, so the
+    work grows with the days of the result and the upstream plan runs once.
     """
     values = [c for c in daily.columns if c not in (*keys, date_col)]
-    packed = daily.groupBy(*keys).agg(
-        F.min(date_col).alias("_lo"), F.max(date_col).alias("_hi"),
-        F.map_from_entries(F.collect_list(F.struct(F.col(date_col), F.struct(*values)))).alias("_days"))
-    spine = packed.select(*keys, F.explode(F.sequence("_lo", "_hi")).alias(date_col), "_days")
-    day = F.try_element_at(F.col("_days"), F.col(date_col))
-    return spine.select(*keys, date_col, *[
-        F.coalesce(day[c], F.lit(0).cast(daily.schema[c].dataType)).alias(c)
-        if c in zero_columns else day[c].alias(c)
+    following = F.lead(date_col).over(Window.partitionBy(*keys).orderBy(date_col))
+    spans = daily.withColumn("_until", F.coalesce(F.date_sub(following, 1), F.col(date_col)))
+    days = spans.select("*", F.explode(F.sequence(F.col(date_col), F.col("_until"))).alias("_day"))
+    active = F.col("_day") == F.col(date_col)
+    return days.select(*keys, F.col("_day").alias(date_col), *[
+        F.when(active, F.coalesce(F.col(c), F.lit(0).cast(daily.schema[c].dataType)))
+        .otherwise(F.lit(0).cast(daily.schema[c].dataType)).alias(c)
+        if c in zero_columns else F.when(active, F.col(c)).alias(c)
         for c in values])
 
 
@@ -82,25 +80,11 @@ def daily_sales(order_features: DataFrame, keys=("shop_id",)) -> DataFrame:
     return gap_fill(per_day, keys, ("total", "subtotal", "item_count", "orders"))
 
 
-def next_shopping_event(days: DataFrame, date_col: str = "date") -> DataFrame:
-    """Day-to-event lookup covering every year of ``days`` plus the next.
-
-    Each event owns the days after the previous event up to itself, so
-    expanding those intervals gives a plain equi-join table of at most 366
-    rows per year: ``(date, next_shopping_holiday, next_event_date)``.
-    """
-    years = days.agg(F.year(F.min(date_col)).alias("lo"), F.year(F.max(date_col)).alias("hi"))
-    year_list = years.select(F.explode(F.sequence("lo", F.col("hi") + 1)).alias("year"))
-    events = shopping_events(year_list)
-    ordered = Window.orderBy("date", "event")
-    intervals = events.select(
-        "event", "date",
-        F.coalesce(F.date_add(F.lag("date").over(ordered), 1),
-                   F.make_date(F.col("year"), F.lit(1), F.lit(1))).alias("_from"))
-    return intervals.where(F.col("_from") <= F.col("date")).select(
-        F.explode(F.sequence("_from", "date")).alias(date_col),
-        F.col("event").alias("next_shopping_holiday"),
-        F.col("date").alias("_event_date"))
+def next_shopping_event(day: Column) -> Column:
+    """The first shopping event on or after ``day``, as a struct of ``date`` and ``event``."""
+    upcoming = [F.struct(date.alias("date"), F.lit(event).alias("event"))
+                for year in (F.year(day), F.year(day) + 1) for event, date in shopping_event_dates(year)]
+    return F.array_min(F.filter(F.array(*upcoming), lambda e: e["date"] >= day))
 
 
 def build_daily_features(order_features: DataFrame, keys=("shop_id",)) -> DataFrame:
@@ -108,8 +92,8 @@ def build_daily_features(order_features: DataFrame, keys=("shop_id",)) -> DataFr
 
     Rolling statistics use ``subtotal`` and ``item_count`` over frames ending
     today and are null until the frame is full.  Growth is a fraction, null
-    when the earlier value is 0.  The next shopping event comes from an
-    as-of lookup on the day.
+    when the earlier value is 0.  The next shopping event follows
+    from the day alone.
     """
     daily = daily_sales(order_features, keys)
     w = Window.partitionBy(*keys).orderBy("date")
@@ -125,10 +109,9 @@ def build_daily_features(order_features: DataFrame, keys=("shop_id",)) -> DataFr
     featured = daily.select(*cols)
     week_sin, week_cos = cyclic(F.weekday("date"), 7)
     year_sin, year_cos = cyclic(F.dayofyear("date"), 365)
-    # At most 366 rows per calendar year of the series: safe to broadcast.
-    events = F.broadcast(next_shopping_event(daily))
-    with_events = featured.join(events, "date", "left")
-    days_to = F.datediff("_event_date", "date")
+    with_events = (featured.withColumn("_event", next_shopping_event(F.col("date")))
+                   .withColumn("next_shopping_holiday", F.col("_event.event")))
+    days_to = F.datediff("_event.date", "date")
     return with_events.select(
         *keys, "date", "total", "subtotal", "item_count",
         *[F.col(c) for c in DAILY_FEATURE_COLUMNS[5:22]],

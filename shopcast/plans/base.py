@@ -18,7 +18,7 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 
 from shopcast.operators.categories import with_category_group
-from shopcast.operators.clean import clean_order_lines
+from shopcast.operators.clean import clean_order_lines, fill_order_fields
 from shopcast.operators.orders import build_order_features, build_order_table
 from shopcast.operators.series import build_daily_features, daily_category_demand
 from shopcast.session import new_work_dir
@@ -51,7 +51,7 @@ def _stage(name: str, tables_dir: str, build):
     return cache[key]
 
 
-def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+def written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = f"{new_work_dir(spark, name)}/{name}"
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -65,19 +65,26 @@ def clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _stage("clean", tables_dir, lambda: clean_order_lines(raw_lines(spark, tables_dir)))
 
 
+def report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines with filled order fields only, which is all that reports and daily series need."""
+    return _stage("report_lines", tables_dir, lambda: fill_order_fields(raw_lines(spark, tables_dir)))
+
+
 def orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _stage("orders", tables_dir, lambda: build_order_table(clean_lines(spark, tables_dir)))
+    """Orders for reports: without imputed SKUs and title codes."""
+    return _stage("orders", tables_dir, lambda: build_order_table(report_lines(spark, tables_dir)))
 
 
 def order_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order features for reports: without the counts per year and month."""
     def build():
         holidays = T.read_table(spark, tables_dir, T.PUBLIC_HOLIDAYS)
-        return build_order_features(orders(spark, tables_dir), holidays)
+        return build_order_features(orders(spark, tables_dir), holidays, period_counts=False)
     return _stage("order_features", tables_dir, build)
 
 
 def daily_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _stage("daily", tables_dir, lambda: _written(
+    return _stage("daily", tables_dir, lambda: written(
         spark, build_daily_features(order_features(spark, tables_dir)), "daily_features"))
 
 
@@ -87,7 +94,7 @@ def categorised_lines(spark: SparkSession, tables_dir: str, lines: DataFrame | N
     if lines is not None:
         return with_category_group(lines, terms, synonyms)
     return _stage("categorised", tables_dir,
-                  lambda: with_category_group(clean_lines(spark, tables_dir), terms, synonyms))
+                  lambda: with_category_group(report_lines(spark, tables_dir), terms, synonyms))
 
 
 def category_demand(spark: SparkSession, tables_dir: str) -> DataFrame:

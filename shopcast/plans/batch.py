@@ -83,8 +83,8 @@ def retrain_models(spark: SparkSession, tables_dir: str, work_root: str | None =
     """Append the newest uploads, rebuild features, fit and save every shop's forests, log the runs.
 
     The new files become dataset versions first; training reads the latest
-    snapshot of each shop.  The run log is appended after all models and
-    tails are written.
+    snapshot of each shop.  The run log is appended in one write after all
+    models are saved.
     """
     root = work_root or new_work_dir(spark, "retrain")
     line_store = LineStore(spark, f"{root}/dataset")
@@ -101,8 +101,7 @@ def retrain_models(spark: SparkSession, tables_dir: str, work_root: str | None =
     sales = models.train_sales_from(spark, tables["daily_features"], budget, model_root, forest_params,
                                     pending=pending)
     demand_fits = models.train_demand_from(spark, demand, model_root, forest_params, pending=pending)
-    for log in pending:
-        store.append_runs(*log)
+    store.append_run_rows(spark, model_root, pending)
     rows = [(r["shop_id"], models.SALES, None, r["n_train_rows"], r["status"], r["rmse"], r["mae"],
              r["r2"], r["mape"]) for r in sales]
     rows += [(r["shop_id"], models.DEMAND, r["category_group"], r["n_train_rows"], r["status"], r["rmse"],

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from shopcast.operators import calendars, profile, quality, reports, runs
 from shopcast.operators.categories import categorize_products as _categorize
+from shopcast.operators.orders import ORDER_FEATURE_COLUMNS
+from shopcast.operators.orders import build_order_features as build_features
+from shopcast.operators.orders import build_order_table as build_orders
 from shopcast.operators.series import series_tail as _series_tail
 from shopcast.functions.parsing import trim_space
 from shopcast.plans import base
@@ -31,16 +34,15 @@ def write_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 @job
 def clean_order_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean lines, written as a table: filled order fields, imputed SKUs, title codes."""
-    if out_dir is None:
-        return base.clean_lines(spark, tables_dir)
-    return write_table(spark, base.clean_lines(spark, tables_dir), f"{out_dir}/clean_lines")
+    out = out_dir or new_work_dir(spark, "clean_lines")
+    return write_table(spark, base.clean_lines(spark, tables_dir), f"{out}/clean_lines")
 
 
 @job
 def build_order_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Orders table: first non-null fields, local time and line lists per order."""
     out = out_dir or new_work_dir(spark, "orders")
-    return write_table(spark, base.orders(spark, tables_dir), f"{out}/orders")
+    return write_table(spark, build_orders(base.clean_lines(spark, tables_dir)), f"{out}/orders")
 
 
 @job
@@ -50,9 +52,10 @@ def build_order_features(spark: SparkSession, tables_dir: str, out_dir: str | No
     The written table holds every order column plus the features; the
     returned view keeps the order key and the derived features.
     """
-    from shopcast.operators.orders import ORDER_FEATURE_COLUMNS
     out = out_dir or new_work_dir(spark, "order_features")
-    full = write_table(spark, base.order_features(spark, tables_dir), f"{out}/order_features")
+    orders = write_table(spark, build_orders(base.clean_lines(spark, tables_dir)), f"{out}/orders")
+    features = build_features(orders, T.read_table(spark, tables_dir, T.PUBLIC_HOLIDAYS))
+    full = write_table(spark, features, f"{out}/order_features")
     return full.select("order_name", *ORDER_FEATURE_COLUMNS)
 
 
@@ -96,7 +99,7 @@ def daily_category_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
 @job
 def bar_sum_over_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sum of order total by shipping method over clean lines (once per line)."""
-    return reports.group_sum(base.clean_lines(spark, tables_dir), "shipping_method", "total")
+    return reports.group_sum(base.report_lines(spark, tables_dir), "shipping_method", "total")
 
 
 @job
@@ -168,7 +171,7 @@ def orders_in_date_range(spark: SparkSession, tables_dir: str,
 @job
 def explode_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per priced line: order, position, trimmed name and price."""
-    return reports.explode_order_lines(base.clean_lines(spark, tables_dir))
+    return reports.explode_order_lines(base.raw_lines(spark, tables_dir))
 
 
 @job
@@ -178,7 +181,7 @@ def top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _priced_lines_with_order(spark: SparkSession, tables_dir: str, columns) -> DataFrame:
-    lines = reports.explode_order_lines(base.clean_lines(spark, tables_dir))
+    lines = reports.explode_order_lines(base.raw_lines(spark, tables_dir))
     feats = base.order_features(spark, tables_dir).select("order_name", *columns)
     return lines.join(feats, "order_name")
 
@@ -186,7 +189,9 @@ def _priced_lines_with_order(spark: SparkSession, tables_dir: str, columns) -> D
 @job
 def product_yearly_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Item by year matrix of mean unit price per shop, 0 for years without sales."""
-    return reports.product_yearly_price(_priced_lines_with_order(spark, tables_dir, ["year"]))
+    priced = _priced_lines_with_order(spark, tables_dir, ["year"])
+    # Years, items and means all come from these lines, so they are derived once.
+    return reports.product_yearly_price(base.written(spark, priced, "priced_lines"))
 
 
 @job

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from shopcast.functions.calendar import black_friday, shopping_events
 from shopcast.functions.parsing import (local_export_time, parse_budget, parse_number,
                                         parse_quantity, utc_export_date)
 from shopcast.operators import evaluate, features, reports
-from shopcast.operators.categories import category_group, category_of, vocabulary_pattern
+from shopcast.operators.categories import categorize_products
 from shopcast.operators.clean import dense_codes, forward_fill, impute_sku
 from shopcast.operators.series import build_daily_features, gap_fill, next_shopping_event
 
@@ -108,9 +109,9 @@ def test_black_friday_is_day_after_fourth_thursday(spark):
 def test_next_shopping_event(spark):
     days = spark.createDataFrame([(D(2024, 2, 6),), (D(2024, 2, 7),), (D(2024, 2, 14),), (D(2024, 12, 26),)],
                                  "date date")
-    lookup = next_shopping_event(days)
-    out = days.join(lookup, "date").select(
-        "date", "next_shopping_holiday", F.datediff("_event_date", "date").alias("n")).orderBy("date")
+    event = next_shopping_event(F.col("date"))
+    out = days.select("date", event["event"].alias("next_shopping_holiday"),
+                      F.datediff(event["date"], "date").alias("n")).orderBy("date")
     assert rows(out, "next_shopping_holiday", "n") == [
         ("Valentine's Day", 8), ("Valentine's Day", 7), ("Valentine's Day", 0), ("Valentine's Day", 50)]
 
@@ -145,10 +146,40 @@ SYNONYMS = {"towels": "towel", "throw": "coverlet", "pillowcase": "pillow case",
     ("Robes, Towels", "robes", "robes"),
 ])
 def test_categories(spark, title, category, group):
-    pattern = vocabulary_pattern(TERMS)
-    df = spark.createDataFrame([(title,)], "t string")
-    cat = category_of(F.col("t"), pattern, SYNONYMS)
-    assert rows(df.select(cat.alias("c"), category_group(cat).alias("g")), "c", "g") == [(category, group)]
+    terms = spark.createDataFrame(list(enumerate(TERMS, start=1)), "priority int, term string")
+    synonyms = spark.createDataFrame(list(SYNONYMS.items()), "variant string, category string")
+    df = spark.createDataFrame([(title,)], "item_name string")
+    assert rows(categorize_products(df, terms, synonyms), "category", "category_group") == [(category, group)]
+
+
+def test_categories_of_a_large_vocabulary(spark):
+    terms = spark.range(12_000).select((F.col("id") + 1).cast("int").alias("priority"),
+                                       F.concat(F.lit("item"), F.col("id").cast("string"), F.lit(" kind")).alias("term"))
+    synonyms = spark.range(12_000).select(F.concat(F.lit("item"), F.col("id").cast("string"), F.lit("kind")).alias("variant"),
+                                          F.lit("joined").alias("category"))
+    titles = spark.createDataFrame([("A Item7 Kinds, item3 kind",), ("item11999kind",), ("item12000 kind",)], "item_name string")
+    assert sorted(rows(categorize_products(titles, terms, synonyms), "item_name", "category"), key=str) == [
+        ("A Item7 Kinds, item3 kind", "item7 kinds"), ("item11999kind", "joined"), ("item12000 kind", None)]
+
+
+def test_title_codes_follow_a_table_that_grows_behind_the_session(spark, scratch):
+    import shutil
+    for name, titles in (("a", ["m", "z"]), ("b", ["a", "n"])):
+        spark.createDataFrame([(t,) for t in titles], "item_name string").coalesce(1).write.parquet(f"{scratch}/{name}")
+    table = f"{scratch}/a"
+    assert sorted(rows(dense_codes(spark.read.parquet(table), "item_name", "code"), "item_name", "code")) == [("m", 0), ("z", 1)]
+    for part in Path(f"{scratch}/b").glob("part-*"):
+        shutil.copy(part, table)
+    assert sorted(rows(dense_codes(spark.read.parquet(table), "item_name", "code"), "item_name", "code")) == [
+        ("a", 0), ("m", 1), ("n", 2), ("z", 3)]
+
+
+def test_order_search_skips_failed_candidates(spark):
+    from shopcast.plans.arima import best_candidates
+    scores = spark.createDataFrame([(1, 0, "a", None), (1, 1, "b", 2.0), (1, 2, "c", 1.0), (1, 3, "d", 1.0), (2, 0, "a", None)],
+                                   "shop_id long, idx int, order string, mae double")
+    assert sorted(rows(best_candidates(scores, 4), "shop_id", "failed", "best_order", "best_mae")) == [
+        (1, 1, "c", 1.0), (2, 1, None, None)]
 
 
 def test_fragments_each_get_full_quantity(spark):
