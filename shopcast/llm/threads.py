@@ -119,10 +119,14 @@ def _follow(links: DataFrame, work_dir: str) -> DataFrame:
         now, step = spark.read.parquet(path), step + 1
         if now.where("not ended").isEmpty():
             return now.select("message_id", "top", "level")
-        above = now.select(F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("level").alias("more"))
-        now = now.join(above, "top", "left").select(
+        above = now.select(F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("level").alias("more"),
+                           F.col("ended").alias("above_ended"))
+        # Messages that reached their conversation's first message take no further part.
+        moved = now.where("not ended").join(above, "top", "left").select(
             "message_id", F.coalesce("next", "top").alias("top"),
-            (F.col("level") + F.coalesce("more", F.lit(0))).alias("level"), F.col("next").isNull().alias("ended"))
+            (F.col("level") + F.coalesce("more", F.lit(0))).alias("level"),
+            F.coalesce("above_ended", F.lit(True)).alias("ended"))
+        now = now.where("ended").union(moved)
 
 
 def build_conversations(messages: DataFrame, work_dir: str) -> DataFrame:
