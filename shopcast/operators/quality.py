@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopcast.operators.clean import ORDER_FILL_COLUMNS, forward_fill
 from shopcast.functions.parsing import local_export_date, parse_export_time, parse_number
 
 BAD_QUANTITY = "bad_quantity"
@@ -83,3 +84,21 @@ def duplicate_order_exports(lines: DataFrame) -> DataFrame:
     return (grouped.where(F.size("upload_ids") >= 2)
             .select("order_name", "shop_id", "upload_ids",
                     F.size("upload_ids").alias("files"), "lines"))
+
+
+def order_fill_audit(raw: DataFrame) -> DataFrame:
+    """Per shop and upload, the lines that took an order field from a different order.
+
+    Each field's fill is replayed with the order the value comes from in place
+    of the value.  ``carried_lines`` have at least one field from another
+    order; ``carried_orders`` counts their different order names.
+    """
+    origin = raw.select("shop_id", "upload_id", "line_seq", "order_name", *[
+        F.when(F.col(c).isNotNull(), F.col("order_name")).alias(c) for c in ORDER_FILL_COLUMNS])
+    carried = F.lit(False)
+    for c in ORDER_FILL_COLUMNS:
+        carried = carried | F.coalesce(F.col(c) != F.col("order_name"), F.lit(False))
+    marked = forward_fill(origin, ORDER_FILL_COLUMNS).select("shop_id", "upload_id", "order_name", carried.alias("carried"))
+    return marked.groupBy("shop_id", "upload_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if("carried").alias("carried_lines"),
+        F.count_distinct(F.when(F.col("carried"), F.col("order_name"))).alias("carried_orders"))

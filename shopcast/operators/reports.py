@@ -292,21 +292,6 @@ def heavy_hitters(lines: DataFrame, keys=("shop_id",), support: float = 0.01) ->
                     (F.col("_c") / F.col("_n")).alias("share")))
 
 
-def drop_null_rows(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
-    """Rows without a null in ``subset`` (all columns when not given)."""
-    return df.dropna(how="any", subset=subset)
-
-
-def filter_rows(df: DataFrame, column: str, value) -> DataFrame:
-    """Rows whose ``column`` equals ``value``, such as one category or holiday orders only."""
-    return df.where(F.col(column) == F.lit(value))
-
-
-def xy_series(df: DataFrame, x: str, y: str, color: str | None = None) -> DataFrame:
-    """The x, y and optional colour columns of a line, scatter or bar chart."""
-    return df.select(x, y, *([color] if color else []))
-
-
 def category_share_by_month(monthly: DataFrame, keys=("shop_id",)) -> DataFrame:
     """Each category group's share of its shop's monthly units and line revenue.
 

@@ -301,6 +301,12 @@ def sku_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.sku_name_conflicts(base.raw_lines(spark, tables_dir))
 
 
+@job
+def order_fill_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many lines of each upload took order fields from a different order."""
+    return quality.order_fill_audit(base.raw_lines(spark, tables_dir))
+
+
 @job
 def late_order_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.late_order_arrivals(base.raw_lines(spark, tables_dir))

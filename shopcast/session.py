@@ -1,8 +1,8 @@
 """Session settings and the shared work folder.
 
 Jobs that write intermediate tables put them under the folder the cluster
-names in ``spark.checkpoint.dir``.  That folder is read from the session; the
-library never invents a machine-local one.
+names in ``spark.checkpoint.dir``.  That folder is read from the session; a
+machine-local one is made only for a ``local[...]`` session that names none.
 """
 
 from __future__ import annotations

@@ -287,3 +287,14 @@ def test_top_price_increases_only_latest_year(spark):
     out = reports.top_price_increases(yoy, n=3).orderBy("shop_id", "rank")
     assert rows(out, "shop_id", "rank", "item", "pct_change") == [
         (1, 1, "a", 5.0), (1, 2, "b", None), (2, 1, "x", 1.0)]
+
+
+def test_fields_carried_from_another_order_are_counted(spark):
+    from shopcast.operators.clean import ORDER_FILL_COLUMNS
+    from shopcast.operators.quality import order_fill_audit
+    given = [(1, 1, 1, "#1", None), (1, 1, 2, "#1", "x"), (1, 1, 3, "#1", None), (1, 1, 4, "#2", None), (1, 2, 5, "#2", None),
+             (1, 2, 6, "#3", None), (1, 2, 7, "#3", ""), (1, 2, 8, "#3", None), (2, 3, 9, "#3", None)]
+    lines = spark.createDataFrame(given, "shop_id long, upload_id long, line_seq long, order_name string, province string")
+    lines = lines.withColumns({c: F.lit(None).cast("string") for c in ORDER_FILL_COLUMNS if c != "province"})
+    assert sorted(rows(order_fill_audit(lines), "shop_id", "upload_id", "lines", "carried_lines", "carried_orders")) == [
+        (1, 1, 4, 1, 1), (1, 2, 4, 2, 2), (2, 3, 1, 0, 0)]
