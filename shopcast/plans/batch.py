@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shopcast.operators import profile
 from shopcast.operators.categories import with_category_group
-from shopcast.operators.clean import clean_order_lines
+from shopcast.operators.clean import clean_order_lines, forward_fill, impute_sku
 from shopcast.operators.orders import build_order_features, build_order_table
 from shopcast.operators.series import build_daily_features, daily_category_demand
 from shopcast.plans import base, models
@@ -21,7 +21,7 @@ from shopcast.plans.base import job
 from shopcast.session import new_work_dir
 from shopcast.sources import store
 from shopcast.sources import tables as T
-from shopcast.sources.versions import CurrentLines, LineStore, read_export
+from shopcast.sources.versions import CurrentLines, LineStore, read_export, save_snapshot, stack_newest_first
 
 
 def _write(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -73,6 +73,23 @@ def merge_order_upload(spark: SparkSession, tables_dir: str, table_root: str | N
     return table.merge(base.raw_lines(spark, tables_dir))
 
 
+RETRAINING_FILLS = ("created_at", "subtotal", "total")
+
+
+@job
+def build_retraining_lines(spark: SparkSession, tables_dir: str, snapshot_root: str | None = None) -> DataFrame:
+    """Each shop's lines as a retraining reads them: newest upload first, cleaned in that order.
+
+    The stacked raw lines are saved as the shop's next snapshot version first.
+    """
+    root = snapshot_root or new_work_dir(spark, "snapshots")
+    stacked = save_snapshot(spark, stack_newest_first(base.raw_lines(spark, tables_dir)), root)
+    lines = stacked.select("line_seq", "shop_id", "version", "snapshot_pos", *RETRAINING_FILLS,
+                           "item_name", "sku", "quantity")
+    filled = forward_fill(impute_sku(lines, order_by="snapshot_pos"), RETRAINING_FILLS, order_by="snapshot_pos")
+    return base.categorised_lines(spark, tables_dir, filled).drop("item_name")
+
+
 RETRAIN_COLUMNS = "shop_id bigint, task string, category string, n_train_rows bigint, status string, " \
                   "rmse double, mae double, r2 double, mape double"
 

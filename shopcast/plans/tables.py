@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopcast.operators import calendars, profile, quality, reports, runs
+from shopcast.operators.baskets import bought_together
 from shopcast.operators.categories import categorize_products as _categorize
 from shopcast.operators.orders import ORDER_FEATURE_COLUMNS
 from shopcast.operators.orders import build_order_features as build_features
@@ -180,6 +181,12 @@ def top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_products(base.raw_lines(spark, tables_dir))
 
 
+@job
+def frequently_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten products most often in the same order as each product, with confidence and lift."""
+    return bought_together(base.raw_lines(spark, tables_dir))
+
+
 def _priced_lines_with_order(spark: SparkSession, tables_dir: str, columns) -> DataFrame:
     lines = reports.explode_order_lines(base.raw_lines(spark, tables_dir))
     feats = base.order_features(spark, tables_dir).select("order_name", *columns)
