@@ -21,6 +21,7 @@ from shopcast.plans.base import job
 from shopcast.session import new_work_dir
 from shopcast.sources import store
 from shopcast.sources import tables as T
+from shopcast.sources.files import read_uploads, read_written_csv, write_csv
 from shopcast.sources.versions import CurrentLines, LineStore, read_export, save_snapshot, stack_newest_first
 
 
@@ -51,6 +52,26 @@ def prepare_sales_data(spark: SparkSession, tables_dir: str, out_dir: str | None
     return spark.createDataFrame(counts, "output string, rows bigint")
 
 
+EXPORTED_ORDER_COLUMNS = (
+    "order_name", "shop_id", "created_local", "subtotal", "total", "shipping_method", "payment_method",
+    "item_names", "skus", "prices", "quantities", "year_month", "season", "is_holiday", "item_count",
+)
+
+
+def prepare_export_files(spark: SparkSession, paths: list[str], holidays: DataFrame,
+                         out_dir: str | None = None) -> DataFrame:
+    """Uploaded CSV and JSON exports to prepared tables, each also written as headed CSV.
+
+    Returns the orders as read back from their CSV.
+    """
+    out = out_dir or new_work_dir(spark, "exports")
+    tables = prepare_tables(spark, read_uploads(spark, paths, new_work_dir(spark, "uploads")), holidays, out)
+    for name, table in tables.items():
+        write_csv(table, f"{out}/csv/{name}")
+    orders = read_written_csv(spark, f"{out}/csv/order_features", tables["order_features"].schema)
+    return orders.select(*EXPORTED_ORDER_COLUMNS)
+
+
 @job
 def ingest_order_upload(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Load every export file as its shop's next dataset version; lines with version and snapshot position.
