@@ -83,7 +83,7 @@ def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def remove_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the lines that ten or more sites share."""
+    """Every document without the lines that many sites share and long passages that recur."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "source", "text")
     return boilerplate.remove_boilerplate(docs, new_work_dir(spark, "boilerplate"))
 
