@@ -1,60 +1,68 @@
-"""Mix sources to target weights with a proportionate fair schedule.
+"""Mix sources to target weights, however many there are and however unequal.
 
-Time is a row of slots, one block of documents each.  A source with share
-``w`` must have run ``k`` blocks by slot ``k / w``: its ``k``-th block is
-released at ``floor((k - 1) / w)`` and due at ``ceil(k / w)``.  Giving each slot
-to the released block that is due first keeps every source within less than
-one block of its share at every point of the mix.
+Time is a row of slots, one block of documents each.  The two sources of least
+weight are joined to one, and so on until one is left.  Backwards, every
+joined source deals its slots to its two parts in proportion, each as evenly
+as whole slots allow.  The place of any block follows from its number and the
+shares on its source's way up, so no schedule is stored, nothing is rounded to
+a period, and a long tail of small sources takes no more than its weight.
 
-Shares are whole numbers of slots in a period, so the schedule of one period
-is computed once and repeats.  Documents are numbered within their source from
-per-bucket counts: no source, however large, passes through one task.
+A part is never more than half a slot off its share of the whole above it.  With
+the joins made in order of weight, these errors add up to less than two blocks
+for any source at any point of the mix, and mostly to less than one.
+
+Documents are numbered within their source from per-bucket counts: no source,
+however large, passes through one task.
 """
 
 from __future__ import annotations
 
+import heapq
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 BLOCK_DOCS = 16
-PERIOD = 1000           # slots per period, about
+PARTS = 2 ** 30         # shares of the two parts of a joined source are whole numbers of these
+LEAST_WEIGHT = 1e-9     # of the total; lighter sources count as this heavy
 TEMPERATURE = 0.7       # default weight of a source: its number of documents to this power
 BUCKET_DOCS = 20_000    # documents of one source that are numbered together
 
 
-def fair_schedule(shares: DataFrame) -> DataFrame:
-    """Slots of one period for ``shares`` (``source``, ``units``, whole numbers from 1).
+def share_paths(weights: list[float]) -> list[list[tuple[int, bool]]]:
+    """For each source, its share (of ``PARTS``) of every joined source it is part of, innermost first.
 
-    Returns ``source``, ``units``, ``period`` (sum of units), ``nth`` (0-based
-    block within the period) and ``slot``.
+    The flag is true for the heavier part.
     """
-    period = F.aggregate("shares", F.lit(0).cast("long"), lambda n, s: n + s["units"])
-
-    def due(done: Column, i: Column) -> Column:
-        units = F.element_at("shares", i)["units"]
-        return F.ceil((done + 1) * F.col("period") / units)
-
-    def choose(state: Column, slot: Column) -> Column:
-        """Give the slot to the released block that is due first, the earlier source on ties."""
-        waiting = F.transform(state["done"], lambda done, i: F.when(
-            (done < F.element_at("shares", i + 1)["units"])
-            & (F.floor(done * F.col("period") / F.element_at("shares", i + 1)["units"]) <= slot),
-            F.struct(due(done, i + 1).alias("due"), i.alias("i"), done.alias("done"))))
-        first = F.array_min(waiting)
-        return F.struct(F.transform(state["done"], lambda done, i: done + (i == first["i"]).cast("long")).alias("done"),
-                        F.concat(state["slots"], F.array(F.struct(first["i"].alias("i"), first["done"].alias("nth"),
-                                                                  slot.alias("slot")))).alias("slots"))
-
-    start = F.struct(F.transform("shares", lambda _: F.lit(0).cast("long")).alias("done"),
-                     F.array().cast("array<struct<i:int,nth:bigint,slot:bigint>>").alias("slots"))
-    slots = F.aggregate(F.sequence(F.lit(0).cast("long"), F.col("period") - 1), start, choose, lambda s: s["slots"])
-    return (shares.agg(F.array_sort(F.collect_list(F.struct("source", F.col("units").cast("long").alias("units"))))
-                       .alias("shares"))
-            .where(F.size("shares") > 0).withColumn("period", period)
-            .select("shares", "period", F.explode(slots).alias("at"))
-            .select(F.element_at("shares", F.col("at.i") + 1)["source"].alias("source"),
-                    F.element_at("shares", F.col("at.i") + 1)["units"].alias("units"), "period", "at.nth", "at.slot"))
+    least = sum(weights) * LEAST_WEIGHT or 1.0
+    heap = [(max(w, least), i) for i, w in enumerate(weights)]
+    heapq.heapify(heap)
+    above: list[tuple[int, int, bool] | None] = [None] * len(weights)
+    while len(heap) > 1:
+        (light, i), (heavy, j) = heapq.heappop(heap), heapq.heappop(heap)
+        part = max(1, round(light / (light + heavy) * PARTS))
+        above[i], above[j] = (len(above), part, False), (len(above), PARTS - part, True)
+        heapq.heappush(heap, (light + heavy, len(above)))
+        above.append(None)
+    paths = []
+    for i in range(len(weights)):
+        path = []
+        while above[i]:
+            i, part, heavier = above[i]
+            path.append((part, heavier))
+        paths.append(path)
+    return paths
+
+
+def block_slot(block: Column, path: Column) -> Column:
+    """Slot of a source's ``block`` (0-based), through every joined source on its ``path``."""
+    def up(at: Column, step: Column) -> Column:
+        # The n-th slot of a part with share s is where n + 1/2 is reached; exact, and it repeats every PARTS slots.
+        twice = (2 * (at % step["part"]) + 1) * F.lit(PARTS)
+        whole = F.call_function("div", twice - step["heavier"].cast("long"), 2 * step["part"])
+        return F.call_function("div", at, step["part"]) * F.lit(PARTS) + whole
+    return F.aggregate(path, block.cast("long"), up)
 
 
 def _numbered(docs: DataFrame, buckets: int) -> DataFrame:
@@ -69,19 +77,19 @@ def _numbered(docs: DataFrame, buckets: int) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_docs: int = BLOCK_DOCS,
-                period: int = PERIOD) -> DataFrame:
+                period: int | None = None) -> DataFrame:
     """``docs`` (``doc_id``, ``source``) with their place in the mix; every row stays.
 
     Adds ``slot`` (the block's turn), ``position`` (order of the whole mix;
     sort by it to read the documents mixed) and ``balanced``: true up to the
     slot where the first source runs out of full blocks.  Up to there every
-    source is within one block of its weight; later slots hold what is left,
-    in the same order.
+    source keeps to its weight; later slots hold what is left, in the same order.
 
     ``weights`` maps sources to relative weights; a source without one, or
     every source when ``weights`` is None, weighs its number of documents to
-    the power of ``TEMPERATURE``, relative to the rest.  Each source gets at
-    least one slot per period.  A null source counts as the source "".
+    the power of ``TEMPERATURE``, relative to the rest.  A null source counts as
+    the source "".  Names and weights of the sources have to fit the driver.
+    ``period`` is accepted for callers that pass one and changes nothing.
     """
     results = ("slot", "position", "balanced")
     kept = [c for c in docs.columns if c not in results]
@@ -93,23 +101,17 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_
     weight = F.pow("n", F.lit(TEMPERATURE))
     for name, value in (weights or {}).items():
         weight = F.when(F.col("_mix") == name, F.lit(float(value))).otherwise(weight)
-    weighted = sizes.select("_mix", "n", weight.alias("w"))
-    total, most = weighted.agg(F.sum("w"), F.max("n")).first()
-    if not total:
+    sources = sizes.select("_mix", "n", weight.alias("w")).orderBy("_mix").collect()
+    if not sources:
         return docs.select(*restored, F.lit(0).cast("long").alias("slot"), F.lit(0).cast("long").alias("position"),
                            F.lit(False).alias("balanced"))
-    shares = weighted.select(F.col("_mix").alias("source"), F.greatest(
-        F.lit(1), F.round(F.col("w") * period / F.lit(total))).cast("long").alias("units"))
-    schedule = fair_schedule(shares).withColumnRenamed("source", "_mix").withColumnRenamed("slot", "_slot")
-    turn = lambda block: F.floor(block / F.col("units")) * F.col("period") + F.col("_slot")
-    short = (sizes.withColumn("full", F.floor(F.col("n") / block_docs)).join(schedule, "_mix")
-             .where(F.col("nth") == F.col("full") % F.col("units")).agg(F.min(turn(F.col("full")))).first()[0])
-    # One row per slot of a period, so its size is set by `period` and the number of sources.
-    rows = _numbered(docs, -(-most // BUCKET_DOCS)).withColumn("_block", F.floor(F.col("_rank") / block_docs))
-    units = shares.select(F.col("source").alias("_mix"), F.col("units").alias("_units"))
-    return (rows.join(F.broadcast(units), "_mix").withColumn("nth", F.col("_block") % F.col("_units"))
-            .join(F.broadcast(schedule), ["_mix", "nth"])
-            .withColumn("slot", turn(F.col("_block")))
+    paths = docs.sparkSession.createDataFrame(
+        [(r["_mix"], r["n"], path) for r, path in zip(sources, share_paths([r["w"] for r in sources]))],
+        "_mix string, _n long, _path array<struct<part:long,heavier:boolean>>")
+    short = paths.agg(F.min(block_slot(F.floor(F.col("_n") / block_docs), F.col("_path")))).first()[0]
+    rows = _numbered(docs, -(-max(r["n"] for r in sources) // BUCKET_DOCS))
+    return (rows.join(F.broadcast(paths), "_mix")
+            .withColumn("slot", block_slot(F.floor(F.col("_rank") / block_docs), F.col("_path")))
             .withColumn("position", F.col("slot") * block_docs + F.col("_rank") % block_docs)
             .withColumn("balanced", F.col("slot") < short)
             .select(*restored, *results))

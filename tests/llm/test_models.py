@@ -90,6 +90,19 @@ def test_every_source_stays_within_one_block_of_its_weight(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_a_long_tail_of_sources_takes_no_more_than_its_weight(spark):
+    docs = spark.range(12_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 3000, "large").otherwise(
+        F.concat(F.lit("s"), (F.col("id") % 3000).cast("string"))).alias("source"))
+    third = 1500 * 3 ** mixing.TEMPERATURE   # half of what the 3,000 small ones weigh together
+    mixed = mixing.mix_sources(docs, {"large": third}, block_docs=1).where("balanced").collect()
+    order = [r.source for r in sorted(mixed, key=lambda r: r.slot)]
+    assert [r.slot for r in sorted(mixed, key=lambda r: r.slot)] == list(range(len(order))) and len(order) > 4000
+    done = 0
+    for slot, source in enumerate(order):
+        done += source == "large"
+        assert abs(done - (slot + 1) / 3) < 1
+
+
 def test_numbering_is_the_same_however_many_buckets(spark, monkeypatch):
     docs = spark.range(500).select(F.col("id").alias("doc_id"), F.lit("only").alias("source"))
     monkeypatch.setattr(mixing, "BUCKET_DOCS", 40)
