@@ -9,6 +9,10 @@ message; the text keeps no quotes.
 The same words can occur in many messages.  A quotation refers to the latest
 earlier message with that text, and where it shows what that message itself
 quoted, that has to agree as well.
+
+Most replies quote only part of a message.  Where no whole text fits, the
+quoted lines and sentences are looked up one by one, and of the messages found
+the one that holds most of them is the parent.
 """
 
 from __future__ import annotations
@@ -26,7 +30,8 @@ from shopcast.functions.shipping import ship_by_value
 
 ship_by_value(__name__)
 
-SPLIT = T.StructType([T.StructField("body", T.StringType()), T.StructField("levels", T.ArrayType(T.LongType()))])
+SPLIT = T.StructType([T.StructField("body", T.StringType()), T.StructField("levels", T.ArrayType(T.LongType())),
+                      T.StructField("passages", T.ArrayType(T.ArrayType(T.LongType())))])
 BUCKET_ROWS = 20_000    # messages matched together in order
 
 QUOTED = re.compile(r"^[ \t]*((?:>[ \t]?)+)")
@@ -34,14 +39,27 @@ QUOTED = re.compile(r"^[ \t]*((?:>[ \t]?)+)")
 ATTRIBUTION = re.compile(r"^[ \t]*(On|Am|Le|El)\b.{0,200}(wrote|schrieb|écrit|escribió)[^\n]{0,80}:[ \t]*$")
 
 
+SENTENCE_END = re.compile(r"(?<=[.!?…。！？])\s+|(?<=[。！？])")
+PARAGRAPH_END = re.compile(r"\n\s*\n")
+
+
 def _signature(lines: list[str]) -> int | None:
     """64-bit hash of a passage without case and white-space differences; None if nothing is left."""
     text = " ".join(" ".join(lines).lower().split())
     return xxhash.xxh64_intdigest(text.encode()) - (1 << 63) if text else None
 
 
-def split_message(text: str) -> tuple[str, list[int]]:
-    """Own text of a message, and the hashes of its own text and of each quoted level in turn."""
+def _passages(lines: list[str]) -> list[int]:
+    """Hashes of the lines and sentences of a text, those without a letter or digit left out."""
+    sentences = [s for p in PARAGRAPH_END.split("\n".join(lines)) for s in SENTENCE_END.split(p)]
+    return sorted({_signature([p]) for p in {*lines, *sentences} if any(c.isalnum() for c in p)})
+
+
+def split_message(text: str) -> tuple[str, list[int], list[list[int]]]:
+    """Own text of a message, and for its own text and each quoted level in turn a hash and those of its passages.
+
+    Passages are given for the own text and two levels.
+    """
     levels: dict[int, list[str]] = {}
     lines = text.split("\n")
     for i, line in enumerate(lines):
@@ -55,15 +73,18 @@ def split_message(text: str) -> tuple[str, list[int]]:
         if signature is None and level:
             break
         hashes.append(signature or 0)
-    return "\n".join(levels.get(0, [])).strip(), hashes
+    return ("\n".join(levels.get(0, [])).strip(), hashes,
+            [_passages(levels.get(level, [])) for level in range(min(3, len(hashes)))])
 
 
 @F.arrow_udf(SPLIT)
 def split_quotes(texts: pa.Array) -> pa.Array:
-    """``body`` without quotes and ``levels``: hashes of the body and of each quoted level."""
+    """``body`` without quotes, ``levels`` (hashes of the body and of each quoted level) and their ``passages``."""
     rows = [split_message(t or "") for t in texts.to_pylist()]
     return pa.StructArray.from_arrays([pa.array([r[0] for r in rows], pa.string()),
-                                       pa.array([r[1] for r in rows], pa.list_(pa.int64()))], ["body", "levels"])
+                                       pa.array([r[1] for r in rows], pa.list_(pa.int64())),
+                                       pa.array([r[2] for r in rows], pa.list_(pa.list_(pa.int64())))],
+                                      ["body", "levels", "passages"])
 
 
 def _latest_earlier(rows: DataFrame, n_buckets: int, low: int, high: int) -> DataFrame:
@@ -87,7 +108,7 @@ def _latest_earlier(rows: DataFrame, n_buckets: int, low: int, high: int) -> Dat
 
 
 def link_quotations(split: DataFrame) -> DataFrame:
-    """``message_id`` and ``parent_id`` of messages whose quotation was found.
+    """``message_id`` and ``parent_id`` of messages that quote the whole text of another.
 
     ``split`` has ``message_id`` and ``levels``.  A message offers its own text,
     alone and together with what it quotes; a reply asks for what it quotes,
@@ -108,6 +129,43 @@ def link_quotations(split: DataFrame) -> DataFrame:
     return found.groupBy("message_id").agg(F.max("parent_id").alias("parent_id"))
 
 
+def link_passages(split: DataFrame, linked: DataFrame) -> DataFrame:
+    """``message_id`` and ``parent_id`` of messages not in ``linked`` that quote part of another.
+
+    ``split`` has ``message_id``, ``levels`` and ``passages``.  A quoted passage is
+    looked up alone and, where the reply shows a second level, together with
+    the whole or a passage of the other level.  Every message found is then
+    compared with all that the reply quotes; one that quotes nothing of a shown
+    second level is not the parent.
+    """
+    n, low, high = split.agg(F.count("*"), F.min("message_id"), F.max("message_id")).first()
+    whole = lambda i: F.get("levels", F.lit(i))
+    parts = lambda i: F.coalesce(F.get("passages", F.lit(i)), F.array().cast("array<bigint>"))
+
+    def keys(own: int) -> Column:
+        """Keys of level ``own`` and what it quotes: offered from level 0, asked for from level 1."""
+        return F.array_distinct(F.filter(F.concat(
+            F.transform(parts(own), lambda p: F.xxhash64(F.lit("part"), p)),
+            F.array(F.xxhash64(F.lit("whole"), whole(own))),
+            F.transform(parts(own), lambda p: F.when(whole(own + 1).isNotNull(), F.xxhash64(F.lit("above"), p, whole(own + 1)))),
+            F.transform(parts(own + 1), lambda p: F.xxhash64(F.lit("below"), whole(own), p))), lambda k: k.isNotNull()))
+
+    replies = split.where(whole(1).isNotNull()).join(linked, "message_id", "left_anti")
+    asked = replies.select("message_id", F.explode(keys(1)).alias("key"), F.lit(True).alias("asks"))
+    offered = split.where(whole(0) != 0).select("message_id", F.explode(keys(0)).alias("key"), F.lit(False).alias("asks"))
+    rows = offered.join(asked.select("key").distinct(), "key", "left_semi").select("message_id", "key", "asks").union(asked)
+    found = _latest_earlier(rows, max(1, -(-(n or 0) // BUCKET_ROWS)), low or 0, high or 0).distinct()
+    theirs = split.select(F.col("message_id").alias("parent_id"), whole(0).alias("text"), parts(0).alias("own"),
+                          parts(1).alias("quoted"))
+    common = lambda a, b: F.size(F.array_intersect(a, b))
+    compared = (found.join(replies.select("message_id", whole(1).alias("asked"), parts(1).alias("first"), parts(2).alias("second")),
+                           "message_id").join(theirs, "parent_id")
+                .withColumns({"near": common("first", "own"), "far": common("second", "quoted")})
+                .where(((F.col("near") > 0) | (F.col("asked") == F.col("text"))) & ((F.size("second") == 0) | (F.col("far") > 0))))
+    best = F.max(F.struct((F.col("asked") == F.col("text")).alias("whole"), "near", "far", "parent_id"))
+    return compared.groupBy("message_id").agg(best.alias("best")).select("message_id", "best.parent_id")
+
+
 def _follow(links: DataFrame, work_dir: str) -> DataFrame:
     """Root and distance of every linked message, doubling the distance looked back each round."""
     spark, step = links.sparkSession, 0
@@ -141,11 +199,13 @@ def build_conversations(messages: DataFrame, work_dir: str) -> DataFrame:
     """
     spark = messages.sparkSession
     path = f"{work_dir}/split"
-    (messages.select("message_id", split_quotes(F.col("text")).alias("s")).select("message_id", "s.body", "s.levels")
-     .write.mode("overwrite").parquet(path))
+    (messages.select("message_id", split_quotes(F.col("text")).alias("s"))
+     .select("message_id", "s.body", "s.levels", "s.passages").write.mode("overwrite").parquet(path))
     split = spark.read.parquet(path)
-    link_quotations(split.select("message_id", "levels")).write.mode("overwrite").parquet(f"{work_dir}/replies")
-    links = spark.read.parquet(f"{work_dir}/replies")
+    link_quotations(split.select("message_id", "levels")).write.mode("overwrite").parquet(f"{work_dir}/whole-quotes")
+    whole = spark.read.parquet(f"{work_dir}/whole-quotes")
+    link_passages(split.drop("body"), whole).write.mode("overwrite").parquet(f"{work_dir}/part-quotes")
+    links = whole.union(spark.read.parquet(f"{work_dir}/part-quotes"))
     placed = links.join(_follow(links, work_dir), "message_id")
     level = F.coalesce("level", F.lit(0).cast("long"))
     return split.join(placed, "message_id", "left").select(
