@@ -193,21 +193,23 @@ def build_conversations(messages: DataFrame, work_dir: str) -> DataFrame:
     Returns ``conversation_id`` (the first message's id), ``reply_level`` (0 for
     it), ``message_id``, ``parent_id``, ``role`` and ``text`` without quotes.
     Sorted by the first three columns, every reply follows what it answers.
-    Roles alternate with the reply level, starting with the user.  Message ids
+    Roles are those of a ``role`` column; where it is missing or null they
+    alternate with the reply level, starting with the user.  Message ids
     are integers that grow with time; a null text is an empty message, which
     nothing can quote; rows with the same id are one message to reply to.
     """
     spark = messages.sparkSession
     path = f"{work_dir}/split"
-    (messages.select("message_id", split_quotes(F.col("text")).alias("s"))
-     .select("message_id", "s.body", "s.levels", "s.passages").write.mode("overwrite").parquet(path))
+    role = F.col("role") if "role" in messages.columns else F.lit(None)
+    (messages.select("message_id", role.cast("string").alias("role"), split_quotes(F.col("text")).alias("s"))
+     .select("message_id", "role", "s.body", "s.levels", "s.passages").write.mode("overwrite").parquet(path))
     split = spark.read.parquet(path)
     link_quotations(split.select("message_id", "levels")).write.mode("overwrite").parquet(f"{work_dir}/whole-quotes")
     whole = spark.read.parquet(f"{work_dir}/whole-quotes")
-    link_passages(split.drop("body"), whole).write.mode("overwrite").parquet(f"{work_dir}/part-quotes")
+    link_passages(split.drop("body", "role"), whole).write.mode("overwrite").parquet(f"{work_dir}/part-quotes")
     links = whole.union(spark.read.parquet(f"{work_dir}/part-quotes"))
     placed = links.join(_follow(links, work_dir), "message_id")
     level = F.coalesce("level", F.lit(0).cast("long"))
     return split.join(placed, "message_id", "left").select(
         F.coalesce("top", "message_id").alias("conversation_id"), level.alias("reply_level"), "message_id", "parent_id",
-        F.when(level % 2 == 0, "user").otherwise("assistant").alias("role"), F.col("body").alias("text"))
+        F.coalesce("role", F.when(level % 2 == 0, "user").otherwise("assistant")).alias("role"), F.col("body").alias("text"))
