@@ -32,10 +32,16 @@ LONG_TEXT = 300          # characters beyond which a text's length says nothing
 PAGE_BYTES = 4_000_000   # pages whose trees are solved together
 
 # Elements whose content is never text to read.
-SILENT = frozenset("script style head template noscript svg math iframe object select textarea button title".split())
+SILENT = frozenset("""script style head template noscript svg iframe object select textarea button title
+                       annotation annotation-xml""".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("""a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rt s samp small
-                      span strike strong sub sup time tt u var""".split())
+                      span strike strong sub sup time tt u var
+                      math maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot
+                      mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics""".split())
+# All that can stand in these; anything else ends them, closing tag or not.
+HOLDS = {"head": frozenset("base basefont bgsound link meta title noscript script style template head html".split()),
+         "select": frozenset("option optgroup hr script template button div selectedcontent img svg".split()) | INLINE}
 # An opening tag on the left ends an open element on the right, up to the nearest boundary.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
 BOUNDARY = frozenset("ul ol dl table article section div main aside nav header footer body".split())
@@ -61,7 +67,8 @@ class _Reader(HTMLParser):
 
     def __init__(self, tree: Tree, page: int):
         super().__init__(convert_charrefs=True)
-        self.tree, self.page, self.text, self.links, self.silent = tree, page, [], 0, None
+        self.tree, self.page, self.text, self.links = tree, page, [], 0
+        self.silent: list[str] = []   # open elements from the silent one inwards
         self.stack: list[tuple[str, int]] = []
         self._add("html", [])
 
@@ -103,10 +110,19 @@ class _Reader(HTMLParser):
         del self.stack[max(1, at):]
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag == "body" and self.silent[:1] == ["head"]:
+            self.silent = []
+        inner = len(self.silent) - 1
+        while inner > 0 and self.silent[inner] in ("option", "optgroup"):
+            inner -= 1
+        if self.silent and tag not in HOLDS.get(self.silent[inner], (tag,)):
+            del self.silent[inner:]
         if self.silent:
+            if tag not in VOID:
+                self.silent.append(tag)
             return
         if tag in SILENT:
-            self.silent = tag
+            self.silent = [tag]
             self.text.append(" ")
         elif tag in VOID:
             self.text.append(" ")
@@ -134,9 +150,14 @@ class _Reader(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
-        if self.silent:
-            self.silent = None if tag == self.silent else self.silent
+        if tag in self.silent:
+            while self.silent.pop() != tag:
+                pass
             return
+        if self.silent:
+            if tag in INLINE or all(t != tag for t, _ in self.stack[1:]):
+                return
+            self.silent = []   # an element around the silent one closes
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i][0] == tag:
                 if tag in INLINE:
@@ -148,6 +169,8 @@ class _Reader(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.silent == ["head"] and data.strip():
+            self.silent = []
         if not self.silent:
             self.text.append(data)
             if any(t == "a" for t, _ in reversed(self.stack[-4:])):
