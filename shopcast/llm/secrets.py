@@ -1,7 +1,7 @@
 """Secrets in texts: known shapes, and strings whose characters look random.
 
 Known shapes are assignments to credential names, cloud access keys and long
-hexadecimal strings.  Beyond them, every long token that mixes digits in is
+hexadecimal strings.  Beyond them, every token that could be a random string is
 read through a sliding window: as one character enters and one leaves, the
 window's character counts and with them its Shannon entropy are updated, and a
 window whose entropy reaches the limit of the token's character class marks
@@ -22,11 +22,16 @@ ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 LEAST_VALUE = 6   # characters of an assigned value
 
-# Tokens of at least one window that hold a digit.
-TOKEN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{20,}"
+# Strings that can be judged: with a digit, all letters and long, or letters whose case changes back and forth.
+# Shorter words in plain case have the entropy of random letters, so it says nothing about them.
+TOKEN = (r"(?<![A-Za-z0-9+/_-])(?:(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{12,}"
+         r"|(?:[A-Za-z]{20,}+|(?=[A-Z]*+[a-z]++[A-Z]++[a-z]++[A-Z])[A-Za-z]{12,}+)(?![0-9+/_-]))")
 WINDOW = 20
-# Bits per character from which a window looks random, by the token's characters.
-ENTROPY_LIMITS = {r"^[0-9]+$": 3.25, r"^[0-9a-fA-F]+$": 3.0, r"^.*$": 3.7}
+SHORT_WINDOW = 12   # for tokens shorter than a window
+# Bits per character from which a window looks random, by the token's characters.  Nine in ten windows of random
+# digits, hexadecimal digits or mixed characters reach them; letters need more than ordinary words have.
+ENTROPY_LIMITS = {r"^[0-9]+$": 2.7, r"^[0-9a-fA-F]+$": 3.0, r"^[A-Za-z]+$": 3.65, r"^([a-z0-9]+|[A-Z0-9]+)$": 3.55, r"^.*$": 3.7}
+SHORT_LIMITS = {r"^[0-9]+$": 2.3, r"^[0-9a-fA-F]+$": 2.6, r"^[A-Za-z]+$": 3.0, r"^([a-z0-9]+|[A-Z0-9]+)$": 2.9, r"^.*$": 3.0}
 # Long tokens that are no secrets: placeholders, UUIDs and runs of the alphabet or of digits.
 ALLOWED = (r"(?i)example|sample|placeholder|dummy|changeme",
            r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
@@ -114,7 +119,10 @@ def find_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED, window: in
         _located(text, TOKEN, F.col("token")).alias("token"))
     base = F.array_sort(F.concat(*[_spans(F.col(kind), kind) for kind in KINDS[:3]]))
     tokens = F.filter("token", lambda m: ~m["value"].rlike("|".join(f"(?:{a})" for a in allowed))) if allowed else F.col("token")
-    random = F.transform(tokens, lambda m: F.struct(m["start"].alias("start"), random_range(m["value"], window).alias("hot")))
+    short = min(SHORT_WINDOW, window)
+    hot = lambda token: F.when(F.length(token) >= window, random_range(token, window)).otherwise(
+        random_range(token, short, SHORT_LIMITS))
+    random = F.transform(tokens, lambda m: F.struct(m["start"].alias("start"), hot(m["value"]).alias("hot")))
     random = F.transform(F.filter(random, lambda r: r["hot"]["first"].isNotNull()), lambda r: F.struct(
         (r["start"] + r["hot"]["first"]).alias("start"), F.lit(3).alias("rank"),
         (r["start"] + r["hot"]["last"]).alias("end"), F.lit("entropy").alias("kind")))
