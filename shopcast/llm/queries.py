@@ -2,15 +2,18 @@
 
 The folder holds ``documents`` (``doc_id``, ``text``, ``lang``, ``source``,
 ``n_chars``), ``labels`` (``doc_id``, ``quality``), ``benchmark`` (``item_id``,
-``text``) and ``pages`` (``page_id``, ``url``, ``html``) as Parquet.
+``text``), ``pages`` (``page_id``, ``url``, ``html``) and ``embeddings``
+(``vec_id``, ``embedding``, ``label``) as Parquet.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopcast.llm import boilerplate, contamination, exact, language, main_text, mixing, quality, secrets, simhash
+from shopcast.llm import boilerplate, contamination, exact, language, main_text, mixing, quality, secrets, simhash, vector_codes
 from shopcast.llm.arrays import held_out
 from shopcast.session import new_work_dir
 
@@ -92,3 +95,33 @@ def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     groups = simhash.group_near_duplicates(_table(spark, tables_dir, "documents"), new_work_dir(spark, "simhash"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+COMMON_LABEL = 1000   # a label on more than one row in so many is joined by broadcast
+
+
+def _with_label_totals(coded: DataFrame) -> DataFrame:
+    """``coded`` with ``label_error``: its ``error`` summed over equal labels, nulls together."""
+    totals = coded.groupBy("label").agg(F.sum("error").alias("label_error"), F.count("*").alias("n"))
+    # There are fewer than COMMON_LABEL common labels, so they fit a broadcast; no other label can fill a task.
+    common = F.col("n") * COMMON_LABEL > F.lit(coded.count())
+    same = coded["label"].eqNullSafe(totals["label"])
+    first = coded.join(F.broadcast(totals.where(common)), same, "left").drop(totals["label"])
+    rare = totals.where(~common).select("label", F.col("label_error").alias("rare_error"))
+    columns = [c for c in coded.columns]
+    return (first.where(F.col("n").isNotNull()).select(*columns, "label_error").union(
+        first.where(F.col("n").isNull()).drop("label_error").join(rare, first["label"].eqNullSafe(rare["label"]))
+        .drop(rare["label"]).select(*columns, "rare_error")))
+
+
+def compress_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Code and error of every usable vector, with a digest of the codebooks."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    work = new_work_dir(spark, "vector_codes")
+    books = vector_codes.fit_codebooks(vectors, work)
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    coded = vectors.select("vec_id", "label", vector_codes.encode(F.col("embedding"), books).alias("coded"))
+    (coded.where(F.col("coded").isNotNull()).select("vec_id", "label", F.lower(F.hex("coded.code")).alias("code"), "coded.error")
+     .write.parquet(f"{work}/coded"))
+    return _with_label_totals(spark.read.parquet(f"{work}/coded")).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
