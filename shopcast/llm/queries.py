@@ -102,16 +102,11 @@ COMMON_LABEL = 1000   # a label on more than one row in so many is joined by bro
 
 def _with_label_totals(coded: DataFrame) -> DataFrame:
     """``coded`` with ``label_error``: its ``error`` summed over equal labels, nulls together."""
-    totals = coded.groupBy("label").agg(F.sum("error").alias("label_error"), F.count("*").alias("n"))
-    # There are fewer than COMMON_LABEL common labels, so they fit a broadcast; no other label can fill a task.
+    totals = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"), F.count("*").alias("n"))
     common = F.col("n") * COMMON_LABEL > F.lit(coded.count())
-    same = coded["label"].eqNullSafe(totals["label"])
-    first = coded.join(F.broadcast(totals.where(common)), same, "left").drop(totals["label"])
-    rare = totals.where(~common).select("label", F.col("label_error").alias("rare_error"))
-    columns = [c for c in coded.columns]
-    return (first.where(F.col("n").isNotNull()).select(*columns, "label_error").union(
-        first.where(F.col("n").isNull()).drop("label_error").join(rare, first["label"].eqNullSafe(rare["label"]))
-        .drop(rare["label"]).select(*columns, "rare_error")))
+    same = F.col("label").eqNullSafe(F.col("of"))
+    # There are fewer than COMMON_LABEL common labels, so they fit a broadcast; no other label can fill a task.
+    return coded.join(F.broadcast(totals.where(common)), same).union(coded.join(totals.where(~common), same)).drop("of", "n")
 
 
 def compress_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
