@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shopcast.llm import boilerplate, contamination, exact, language, main_text, mixing, quality, secrets, simhash, vector_codes
 from shopcast.llm.arrays import held_out
+from shopcast.llm.neighbour_graph import NeighbourGraph
 from shopcast.session import new_work_dir
 
 
@@ -120,3 +121,9 @@ def compress_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
      .write.parquet(f"{work}/coded"))
     return _with_label_totals(spark.read.parquet(f"{work}/coded")).select(
         "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def find_nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors to every twentieth one, by inner product."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return NeighbourGraph(vectors, new_work_dir(spark, "neighbours")).search(vectors.where("vec_id % 20 = 0"))

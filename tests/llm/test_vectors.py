@@ -9,7 +9,7 @@ import numpy as np
 
 from pyspark.sql import functions as F
 
-from shopcast.llm import vector_codes
+from shopcast.llm import neighbour_graph, vector_codes
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
 
@@ -70,3 +70,45 @@ def test_tables_without_vectors_have_empty_codebooks(spark, scratch):
     books = vector_codes.fit_codebooks(table, scratch)
     assert books.size == 0
     assert table.select(vector_codes.encode(F.col("embedding"), books).alias("c")).collect()[0].c is None
+
+
+def plain_neighbours(rows: dict[int, list[float]], query: int, k: int) -> list[tuple[int, float]]:
+    score = lambda v: sum(float(x) * float(y) for x, y in zip(np.float32(rows[query]), np.float32(v)))
+    return sorted(((i, score(v)) for i, v in rows.items() if i != query), key=lambda r: (-r[1], r[0]))[:k]
+
+
+def test_searches_in_small_homes_find_nearly_all_neighbours(spark, scratch, monkeypatch):
+    """Homes far smaller than the table, so that lists have to improve and searches have to travel."""
+    monkeypatch.setattr(neighbour_graph, "HOME_ROWS", 200)
+    rng = np.random.default_rng(2)
+    points = rng.normal(size=(3000, 12)).astype("f4") + 0.5
+    rows = dict(enumerate((points / np.linalg.norm(points, axis=1)[:, None]).tolist()))
+    table = spark.createDataFrame([(i, v, 1) for i, v in rows.items()], SCHEMA)
+    found = neighbour_graph.NeighbourGraph(table, scratch).search(table.where("vec_id % 50 = 0"), 10).collect()
+    queries = [i for i in rows if i % 50 == 0]
+    assert len(found) == 10 * len(queries)
+    right = {(q, i) for q in queries for i, _ in plain_neighbours(rows, q, 10)}
+    assert len(right & {(r.query_id, r.vec_id) for r in found}) >= 0.9 * len(right)
+
+
+def test_ties_copies_and_unusable_vectors(spark, scratch):
+    """A third of the rows are copies of one vector; some rows occur twice or hold no usable vector."""
+    rng = random.Random(6)
+    rows = {i: [rng.gauss(0, 1) for _ in range(6)] for i in range(120)}
+    rows |= {i: rows[7] for i in range(200, 260)}
+    unusable = [(300, None), (301, [0.0] * 6), (302, [math.nan] * 6), (303, [1.0] * 5 + [None]), (304, [1.0] * 5)]
+    table = spark.createDataFrame([(i, v, None) for i, v in [*rows.items(), *unusable, (5, rows[5]), (7, rows[7])]], SCHEMA)
+    found = {}
+    for r in neighbour_graph.NeighbourGraph(table, scratch).search(table).collect():
+        found.setdefault(r.query_id, []).append((r.rank, r.vec_id, r.score))
+    assert set(found) == set(rows)
+    for query, got in found.items():
+        want = plain_neighbours(rows, query, 20)
+        assert [(r, i) for r, i, _ in sorted(got)] == [(n + 1, i) for n, (i, _) in enumerate(want)]
+        assert np.allclose([s for *_, s in sorted(got)], [s for _, s in want], rtol=1e-12)
+
+
+def test_searches_in_tables_with_one_vector_or_none(spark, scratch):
+    table = spark.createDataFrame([(1, [1.0, 2.0], 1), (2, None, 1)], SCHEMA)
+    assert neighbour_graph.NeighbourGraph(table, scratch + "/one").search(table).count() == 0
+    assert neighbour_graph.NeighbourGraph(table.limit(0), scratch + "/none").search(table).count() == 0
