@@ -239,12 +239,16 @@ class NeighbourGraph:
         states = asked.select("node").distinct().join(self.homes, "node").select(
             "home", "node", "short", full(-1, "long").alias("near"), full(float("-inf"), "float").alias("score"),
             full(True, "boolean").alias("followed"), F.array("node").alias("follow"))
-        states, hop, done = self._stored("search-0", states), 0, []
+        states, hop, done, seen = self._stored("search-0", states), 0, [], []
         while not states.isEmpty():
             hop += 1
             follow = states.select("home", F.explode("follow").alias("node")).distinct()
-            fetched = (follow.join(self.around, "node").select(F.col("home").alias("to"), F.explode("around").alias("node")).distinct()
-                       .join(self.nodes.select("node", "short"), "node"))
+            needed = follow.join(self.around, "node").select(F.col("home").alias("to"), F.explode("around").alias("node")).distinct()
+            if seen:   # a home has compared these with all its searches
+                needed = needed.join(self.spark.read.parquet(*seen), ["to", "node"], "left_anti")
+            needed = self._stored(f"needed-{hop}", needed)
+            seen.append(f"{self.work_dir}/needed-{hop}")
+            fetched = needed.join(self.nodes.select("node", "short"), "node")
             states = self._stored(f"search-{hop}", states.groupBy("home").cogroup(fetched.groupBy("to")).applyInArrow(_advance, STATE))
             done.append(f"{self.work_dir}/search-{hop}")
             states = states.where(F.size("follow") > 0)

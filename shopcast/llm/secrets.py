@@ -13,6 +13,7 @@ Everything is a column expression; spans are code-point offsets, end exclusive.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,20 +41,39 @@ ALLOWED = (r"(?i)example|sample|placeholder|dummy|changeme",
 KINDS = ("assign", "access", "hex", "entropy")
 
 
+PIECE = 256   # states that are collected together
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often ``use`` and functions inside it refer to it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _states(items: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """All states that ``step`` passes through from ``start``, one after each item.
+
+    They are collected in pieces, as every addition copies the array it adds to.
+    """
+    none = F.slice(F.array(start), 1, 0)
+    both = lambda last, all_: F.struct(last.alias("last"), all_.alias("all"))
+    within = lambda piece, last: F.aggregate(piece, both(last, none), lambda state, item: _bound(
+        step(state["last"], item), lambda new: both(new, F.concat(state["all"], F.array(new)))))
+    pieces = F.transform(F.sequence(F.lit(0), F.floor((F.size(items) - 1) / PIECE).cast("int")),
+                         lambda i: F.slice(items, i * PIECE + 1, F.lit(PIECE)))
+    collected = F.aggregate(pieces, both(start, none), lambda state, piece: _bound(
+        within(piece, state["last"]), lambda new: both(new["last"], F.concat(state["all"], new["all"]))), lambda state: state["all"])
+    return F.when(F.size(items) > 0, collected).otherwise(none)
+
+
 def _located(text: Column, pattern: str, found: Column) -> Column:
     """Matches of ``pattern`` (``found``, in order) as structs of ``start``, ``end``, ``value``."""
-    between = F.split(text, pattern, -1)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("spans"))
-
-    def place(state: Column, i: Column) -> Column:
-        value = F.element_at(found, i)
-        begin = state["at"] + F.length(F.element_at(between, i))
-        end = begin + F.length(value)
-        span = F.struct(begin.alias("start"), end.alias("end"), value.alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+    def place(last: Column, match: Column) -> Column:
+        begin = last["end"] + match["before"]
+        return F.struct(begin.alias("start"), (begin + F.length(match["value"])).alias("end"), match["value"].alias("value"))
 
-    spans = F.aggregate(F.sequence(F.lit(1), F.size(found)), start, place, lambda state: state["spans"])
-    return F.when(F.size(found) > 0, spans).otherwise(start["spans"])
+    between = F.slice(F.split(text, pattern, -1), 1, F.size(found))
+    matches = F.zip_with(found, between, lambda value, before: F.struct(F.length(before).alias("before"), value.alias("value")))
+    return _bound(matches, lambda m: _states(m, F.struct(F.lit(0).alias("start"), F.lit(0).alias("end"), F.lit("").alias("value")), place))
 
 
 def random_range(token: Column, window: int = WINDOW, limits: dict[str, float] | None = None) -> Column:
@@ -61,30 +81,52 @@ def random_range(token: Column, window: int = WINDOW, limits: dict[str, float] |
     limit = F.lit(None).cast("double")
     for shape, bits in reversed((limits or ENTROPY_LIMITS).items()):
         limit = F.when(token.rlike(shape), bits).otherwise(limit)
-    chars = F.transform(F.sequence(F.lit(1), F.length(token)), lambda i: F.substring(token, i, F.lit(1)))
-    alphabet = F.array_distinct(chars)
     # n * log2(n) for every count a window can have.
     weights = F.array(*[F.lit(n * math.log2(n) if n else 0.0) for n in range(window + 2)])
 
-    def slide(state: Column, i: Column) -> Column:
-        enters = F.array_position(alphabet, F.element_at(chars, i))
-        leaves = F.when(i > window, F.array_position(alphabet, F.element_at(chars, F.greatest(i - window, F.lit(1)))))
-        counts = F.transform(state["counts"], lambda n, at: n + (enters == at + 1).cast("int")
-                             - F.coalesce((leaves == at + 1).cast("int"), F.lit(0)))
-        more = F.element_at(state["counts"], enters.cast("int"))
-        less = F.element_at(state["counts"], F.coalesce(leaves, F.lit(1)).cast("int"))
-        weight = state["weight"] + F.when(leaves.eqNullSafe(enters), 0.0).otherwise(
-            weights[more + 1] - weights[more]
-            + F.when(leaves.isNotNull(), weights[F.greatest(less - 1, F.lit(0))] - weights[less]).otherwise(0.0))
-        hot = (i >= window) & (F.lit(math.log2(window)) - weight / window >= limit)
-        return F.struct(counts.alias("counts"), weight.alias("weight"),
-                        F.coalesce(state["first"], F.when(hot, i - window)).alias("first"),
-                        F.when(hot, i).otherwise(state["last"]).alias("last"))
-
-    nothing = F.struct(F.transform(alphabet, lambda _: F.lit(0)).alias("counts"), F.lit(0.0).alias("weight"),
-                       F.lit(None).cast("int").alias("first"), F.lit(None).cast("int").alias("last"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(token)), nothing, slide,
-                       lambda state: F.struct(state["first"].alias("first"), state["last"].alias("last")))
+    def slide(known: Column, state: Column, i: Column) -> Column:
+        chars, alphabet = known["chars"], known["alphabet"]
+        enters = F.array_position(alphabet, F.element_at(chars, i)).cast("int")
+        leaves = F.when(i > window, F.array_position(alphabet, F.element_at(chars, F.greatest(i - window, F.lit(1))))).cast("int")
+
+        def count(at: Column) -> Column:
+            enters, leaves, counts = at["enters"], at["leaves"], state["counts"]
+            changed = F.transform(counts, lambda n, k: n + (enters == k + 1).cast("int") - F.coalesce((leaves == k + 1).cast("int"), F.lit(0)))
+            more, less = F.element_at(counts, enters), F.element_at(counts, F.coalesce(leaves, F.lit(1)))
+            weight = state["weight"] + F.when(leaves.eqNullSafe(enters), 0.0).otherwise(
+                weights[more + 1] - weights[more]
+                + F.when(leaves.isNotNull(), weights[F.greatest(less - 1, F.lit(0))] - weights[less]).otherwise(0.0))
+            counts = F.when(leaves.eqNullSafe(enters), counts).otherwise(changed)
+            return F.struct(counts.alias("counts"), weight.alias("weight"))
+
+        def judge(new: Column) -> Column:
+            hot = (i >= window) & (F.lit(math.log2(window)) - new["weight"] / window >= known["limit"])
+            return F.struct(new["counts"].alias("counts"), new["weight"].alias("weight"),
+                            F.coalesce(state["first"], F.when(hot, i - window)).alias("first"),
+                            F.when(hot, i).otherwise(state["last"]).alias("last"))
+        return _bound(_bound(F.struct(enters.alias("enters"), leaves.alias("leaves")), count), judge)
+
+    def judged(known: Column) -> Column:
+        nothing = F.struct(F.transform(known["alphabet"], lambda _: F.lit(0)).alias("counts"), F.lit(0.0).alias("weight"),
+                           F.lit(None).cast("int").alias("first"), F.lit(None).cast("int").alias("last"))
+        return F.aggregate(F.sequence(F.lit(1), F.size(known["chars"])), nothing, lambda state, i: slide(known, state, i),
+                           lambda state: F.struct(state["first"].alias("first"), state["last"].alias("last")))
+
+    return _bound(F.split(token, ""), lambda chars: _bound(
+        F.struct(chars.alias("chars"), F.array_distinct(chars).alias("alphabet"), limit.alias("limit")), judged))
+
+
+def _outside(base: Column, random: Column) -> Column:
+    """``base`` and those of the ``random`` spans that lie in none of them, in order."""
+    def sweep(last: Column, span: Column) -> Column:
+        known = span["rank"] < KINDS.index("entropy")
+        return F.struct(F.when(known, F.greatest(last["reach"], span["end"])).otherwise(last["reach"]).alias("reach"),
+                        (known | (span["end"] > last["reach"])).alias("stays"), span.alias("span"))
+
+    nothing = F.struct(F.lit(-1).alias("reach"), F.lit(False).alias("stays"),
+                       F.lit(None).cast("struct<start:int,rank:int,end:int,kind:string>").alias("span"))
+    swept = _bound(F.array_sort(F.concat(base, random)), lambda spans: _states(spans, nothing, sweep))
+    return F.transform(F.filter(swept, lambda s: s["stays"]), lambda s: s["span"])
 
 
 def _spans(located: Column, kind: str) -> Column:
@@ -102,7 +144,8 @@ def find_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED, window: in
 
     Both are arrays of structs ``start``, ``rank``, ``end``, ``kind`` ordered by
     start, then kind.  A random-looking token inside a span of a known shape is
-    not reported again.  A null text counts as empty.
+    not reported again.  A null text counts as empty; the work grows in step with
+    the text, also for one long token or many matches.
     """
     text = F.col("body")
     found = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("body")).select(
@@ -127,5 +170,4 @@ def find_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED, window: in
         (r["start"] + r["hot"]["first"]).alias("start"), F.lit(3).alias("rank"),
         (r["start"] + r["hot"]["last"]).alias("end"), F.lit("entropy").alias("kind")))
     both = placed.select("doc_id", base.alias("base"), random.alias("random"))
-    new = F.filter("random", lambda r: ~F.exists("base", lambda b: (b["start"] <= r["start"]) & (r["end"] <= b["end"])))
-    return both.select("doc_id", "base", F.array_sort(F.concat("base", new)).alias("spans"))
+    return both.select("doc_id", "base", _outside(F.col("base"), F.col("random")).alias("spans"))
