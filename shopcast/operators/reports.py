@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shopcast.functions.calendar import SEASONS
 from shopcast.functions.parsing import parse_number, parse_quantity, trim_space
+from shopcast.operators.quantiles import quantiles, ranked_values
 
 ORDER_MONEY_COLUMNS = ("subtotal", "shipping", "total", "discount_amount", "item_count")
 HISTOGRAM_BINS = 30
@@ -43,24 +44,19 @@ def value_shares(orders: DataFrame, column: str = "payment_method", keys=("shop_
 def box_stats(orders: DataFrame, value: str = "total", keys=("shop_id",)) -> DataFrame:
     """Quartiles (linear interpolation), whiskers within 1.5 IQR, outlier count per key.
 
-    The exact percentile keeps one counter per distinct value of a key; for
-    very large inputs use :func:`approx_quantiles`.
+    Quartiles are taken by rank, so a key with very many values spreads over
+    tasks; whiskers and outliers come from the counted values.
     """
-    values = orders.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("v"))
-    quart = values.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"))
-    quart = quart.select(*keys, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                         F.col("_q")[2].alias("q3"))
-    fences = quart.select(*keys, "n", "q1", "median", "q3",
-                          (F.col("q1") - WHISKER_IQR * (F.col("q3") - F.col("q1"))).alias("_lo"),
-                          (F.col("q3") + WHISKER_IQR * (F.col("q3") - F.col("q1"))).alias("_hi"))
-    whiskers = values.join(fences, list(keys)).groupBy(*keys, "n", "q1", "median", "q3").agg(
-        F.min(F.when(F.col("v") >= F.col("_lo"), F.col("v"))).alias("lower_whisker"),
-        F.max(F.when(F.col("v") <= F.col("_hi"), F.col("v"))).alias("upper_whisker"),
-        F.count_if((F.col("v") < F.col("_lo")) | (F.col("v") > F.col("_hi"))).alias("outliers"))
-    return whiskers.select(*keys, "n", "q1", "median", "q3", "lower_whisker", "upper_whisker",
-                           F.col("outliers").cast("bigint"))
+    keys = list(keys)
+    ranked = ranked_values(orders, keys, value)
+    quart = quantiles(ranked, keys, {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    reach = WHISKER_IQR * (F.col("q3") - F.col("q1"))
+    inside = (F.col("v") >= F.col("q1") - reach) & (F.col("v") <= F.col("q3") + reach)
+    count = F.col("last") - F.col("first") + 1
+    return ranked.join(quart, keys).groupBy(*keys, F.col("total").alias("n"), "q1", "median", "q3").agg(
+        F.min(F.when(F.col("v") >= F.col("q1") - reach, F.col("v"))).alias("lower_whisker"),
+        F.max(F.when(F.col("v") <= F.col("q3") + reach, F.col("v"))).alias("upper_whisker"),
+        F.sum(F.when(inside, 0).otherwise(count)).alias("outliers"))
 
 
 def histogram(orders: DataFrame, value: str = "total", keys=("shop_id",),

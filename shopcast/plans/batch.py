@@ -22,7 +22,7 @@ from shopcast.session import new_work_dir
 from shopcast.sources import store
 from shopcast.sources import tables as T
 from shopcast.sources.files import read_uploads, read_written_csv, write_csv
-from shopcast.sources.versions import CurrentLines, LineStore, read_export, save_snapshot, stack_newest_first
+from shopcast.sources.versions import LineStore, read_export, save_snapshot, stack_newest_first
 
 
 def _write(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -89,9 +89,13 @@ def ingest_order_upload(spark: SparkSession, tables_dir: str, store_root: str |
 
 @job
 def merge_order_upload(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
-    """Upsert the export files into the current-lines table keyed by line item."""
-    table = CurrentLines(spark, table_root or new_work_dir(spark, "current_lines"))
-    return table.merge(base.raw_lines(spark, tables_dir))
+    """Add the export files to the line table and return its current lines, one per line item.
+
+    Files are only ever added, so merging one again changes nothing, and the order of merges does not matter.
+    """
+    table = LineStore(spark, table_root or new_work_dir(spark, "current_lines"))
+    table.load(base.raw_lines(spark, tables_dir))
+    return table.current()
 
 
 RETRAINING_FILLS = ("created_at", "subtotal", "total")
@@ -122,7 +126,8 @@ def retrain_models(spark: SparkSession, tables_dir: str, work_root: str | None =
 
     The new files become dataset versions first; training reads the latest
     snapshot of each shop.  The run log is appended in one write after all
-    models are saved.
+    models are saved.  Without a ``work_root`` the models go to the folder that
+    forecasts for these tables read.
     """
     root = work_root or new_work_dir(spark, "retrain")
     line_store = LineStore(spark, f"{root}/dataset")
@@ -134,7 +139,7 @@ def retrain_models(spark: SparkSession, tables_dir: str, work_root: str | None =
     demand = _write(spark, daily_category_demand(with_category_group(tables["clean_lines"], terms, synonyms)),
                     f"{root}/prepared/category_demand")
     budget = models._history_budget(spark, tables_dir)
-    model_root = f"{root}/models"
+    model_root = f"{root}/models" if work_root else store.shared_root(spark, tables_dir)
     pending: list = []
     sales = models.train_sales_from(spark, tables["daily_features"], budget, model_root, forest_params,
                                     pending=pending)

@@ -119,3 +119,46 @@ def test_retraining_versions_fits_and_logs_last(spark, data_root, scratch):
     log = store.read_run_log(spark, f"{scratch}/models").collect()
     assert len(log) == len(rows)
     assert LineStore(spark, f"{scratch}/dataset").versions().first()["versions"] > 1
+
+
+def test_forecasts_use_what_retraining_saved(spark, data_root, tmp_path, monkeypatch):
+    """The tables are linked under a path of their own, so no other test's models belong to them."""
+    from shopcast.plans import batch, models
+    from shopcast.sources import store
+    folder = tmp_path / "tables"
+    folder.symlink_to(data_root / "sf0.001")
+    fits = batch.retrain_models(spark, str(folder), forest_params=SMALL_FOREST).collect()
+    root = store.shared_root(spark, str(folder))
+    stamp = store.read_run_log(spark, root).where("task = 'sales'").agg(F.max("run_id")).first()[0] // 1000
+    tails = store.read_tails(spark, root, "sales", stamp)
+    daily = models.base.daily_features(spark, str(folder))
+    newest = daily.select("shop_id", "date", F.col("subtotal").alias("value")).orderBy(F.col("date").desc()).limit(30)
+    assert sorted(map(tuple, tails.select("shop_id", "date", "value").collect())) == sorted(map(tuple, newest.collect()))
+
+    def no_fit(*_, **__):
+        raise AssertionError("a forecast must not train")
+
+    monkeypatch.setattr(forest, "fit_series_forests", no_fit)
+    sales = models.forecast_sales_plan(spark, str(folder)).collect()
+    assert sales and all(r.forecast >= 0 for r in sales)
+    demand = models.forecast_category_demand(spark, str(folder)).groupBy("category").count().collect()
+    assert {r["category"] for r in demand} == {r["category"] for r in fits if r["task"] == "demand"}
+    assert {r["count"] for r in demand} == {30}
+
+    none = f"{tmp_path}/other_models"
+    store.append_run_rows(spark, none, [r for r in map(tuple, store.read_run_log(spark, root).collect()) if r[2] == "demand"])
+    with pytest.raises(ValueError, match="no sales model"):
+        models.forecast_sales_plan(spark, str(folder), none)
+
+
+def test_the_forecast_plan_does_not_grow_with_the_number_of_models(spark, scratch):
+    scans = []
+    for shops in (1, 4):
+        daily = synthetic_sales(spark, shops=shops, days=60)
+        matrix = features.sales_features(daily.select("shop_id", "date", "subtotal"), daily.select("shop_id", "date", "budget"))
+        fits = forest.fit_series_forests(matrix, ["shop_id"], list(features.SALES_FEATURES), f"{scratch}/{shops}", SMALL_FOREST)
+        saved = spark.createDataFrame([(r["shop_id"], r["artifact_path"]) for r in fits], "shop_id long, artifact_path string")
+        nodes = forest.forest_nodes(spark, saved, ["shop_id"])
+        assert nodes.select("shop_id").distinct().count() == shops
+        scans.append(nodes._jdf.queryExecution().sparkPlan().toString().count("FileScan"))
+    assert scans == [1, 1]
