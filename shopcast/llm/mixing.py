@@ -1,16 +1,13 @@
-"""Mix sources to target weights, however many there are and however unequal.
+"""Mix sources to target weights by fair scheduling, however many there are and however unequal.
 
-Time is a row of slots, one block of documents each.  The two sources of least
-weight are joined to one, and so on until one is left.  Backwards, every
-joined source deals its slots to its two parts in proportion, each as evenly
-as whole slots allow.  The place of any block follows from its number and the
-shares on its source's way up, so no schedule is stored, nothing is rounded to
-a period, and a long tail of small sources takes no more than its weight.
-
-A part is never more than half a slot off its share of the whole above it.  With
-the joins made in order of weight, these errors add up to less than two blocks
-for any source at any point of the mix, and mostly to less than one.
+Time is a row of slots, one block of documents each.  A source of weight share
+``w`` should have had ``w * t`` blocks by slot ``t``.  Its block ``j`` is therefore
+released at slot ``floor(j / w)`` and due by slot ``ceil((j + 1) / w)``, and each
+slot goes to the released block that is due first.  Weights are exact whole
+numbers throughout, so every source stays less than one block off its share at
+any point, and a long tail of small sources takes no more than its weight.
 
+The schedule has a bounded number of blocks: a larger corpus gets larger ones.
 Documents are numbered within their source from per-bucket counts: no source,
 however large, passes through one task.
 """
@@ -18,51 +15,56 @@ however large, passes through one task.
 from __future__ import annotations
 
 import heapq
+from fractions import Fraction
+from math import lcm
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 BLOCK_DOCS = 16
-PARTS = 2 ** 30         # shares of the two parts of a joined source are whole numbers of these
-LEAST_WEIGHT = 1e-9     # of the total; lighter sources count as this heavy
+MOST_BLOCKS = 2 ** 18   # about, in a whole schedule
 TEMPERATURE = 0.7       # default weight of a source: its number of documents to this power
 BUCKET_DOCS = 20_000    # documents of one source that are numbered together
 
 
-def share_paths(weights: list[float]) -> list[list[tuple[int, bool]]]:
-    """For each source, its share (of ``PARTS``) of every joined source it is part of, innermost first.
+def whole_weights(weights: list[float]) -> list[int]:
+    """Whole numbers in exactly the proportions of ``weights``."""
+    exact = [Fraction(w) for w in weights]
+    if any(w < 0 for w in exact):
+        raise ValueError("weights must not be negative")
+    scale = lcm(*[w.denominator for w in exact])
+    return [int(w * scale) for w in exact]
+
+
+def fair_schedule(weights: list[int], blocks: list[int]) -> list[list[int]]:
+    """Slots of every source's blocks, in order; all slots from 0 are filled.
 
-    The flag is true for the heavier part.
+    When sources have run out and no other block is released yet, the next one
+    to be released goes ahead, so the rest keep their proportions.  A source of
+    weight 0 comes after all others.
     """
-    least = sum(weights) * LEAST_WEIGHT or 1.0
-    heap = [(max(w, least), i) for i, w in enumerate(weights)]
-    heapq.heapify(heap)
-    above: list[tuple[int, int, bool] | None] = [None] * len(weights)
-    while len(heap) > 1:
-        (light, i), (heavy, j) = heapq.heappop(heap), heapq.heappop(heap)
-        part = max(1, round(light / (light + heavy) * PARTS))
-        above[i], above[j] = (len(above), part, False), (len(above), PARTS - part, True)
-        heapq.heappush(heap, (light + heavy, len(above)))
-        above.append(None)
-    paths = []
-    for i in range(len(weights)):
-        path = []
-        while above[i]:
-            i, part, heavier = above[i]
-            path.append((part, heavier))
-        paths.append(path)
-    return paths
-
-
-def block_slot(block: Column, path: Column) -> Column:
-    """Slot of a source's ``block`` (0-based), through every joined source on its ``path``."""
-    def up(at: Column, step: Column) -> Column:
-        # The n-th slot of a part with share s is where n + 1/2 is reached; exact, and it repeats every PARTS slots.
-        twice = (2 * (at % step["part"]) + 1) * F.lit(PARTS)
-        whole = F.call_function("div", twice - step["heavier"].cast("long"), 2 * step["part"])
-        return F.call_function("div", at, step["part"]) * F.lit(PARTS) + whole
-    return F.aggregate(path, block.cast("long"), up)
+    total, slots = sum(weights), [[] for _ in weights]
+    waiting = [(0, i) for i, (w, n) in enumerate(zip(weights, blocks)) if w and n]   # release of the next block, source
+    heapq.heapify(waiting)
+    ready: list[tuple[int, int]] = []   # when the next block is due, source
+    now = taken = 0
+    while waiting or ready:
+        if not ready:
+            now = max(now, waiting[0][0])
+        while waiting and waiting[0][0] <= now:
+            _, i = heapq.heappop(waiting)
+            heapq.heappush(ready, (-(-(len(slots[i]) + 1) * total // weights[i]), i))
+        _, i = heapq.heappop(ready)
+        slots[i].append(taken)
+        now, taken = now + 1, taken + 1
+        if len(slots[i]) < blocks[i]:
+            heapq.heappush(waiting, (len(slots[i]) * total // weights[i], i))
+    for i, (w, n) in enumerate(zip(weights, blocks)):
+        if not w:
+            slots[i] = list(range(taken, taken + n))
+            taken += n
+    return slots
 
 
 def _numbered(docs: DataFrame, buckets: int) -> DataFrame:
@@ -76,20 +78,21 @@ def _numbered(docs: DataFrame, buckets: int) -> DataFrame:
             .withColumn("_rank", F.col("_start") + F.col("_row") - 1).drop("_bucket", "_start", "_row"))
 
 
-def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_docs: int = BLOCK_DOCS,
-                period: int | None = None) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_docs: int = BLOCK_DOCS) -> DataFrame:
     """``docs`` (``doc_id``, ``source``) with their place in the mix; every row stays.
 
     Adds ``slot`` (the block's turn), ``position`` (order of the whole mix;
     sort by it to read the documents mixed) and ``balanced``: true up to the
-    slot where the first source runs out of full blocks.  Up to there every
-    source keeps to its weight; later slots hold what is left, in the same order.
+    slot where the first source lacks a full block.  Up to there every source
+    stays less than one block off its weight; later slots hold what is left,
+    in the same proportions.  A block has ``block_docs`` documents, and more in
+    a corpus that would have over ``MOST_BLOCKS`` blocks.
 
     ``weights`` maps sources to relative weights; a source without one, or
     every source when ``weights`` is None, weighs its number of documents to
-    the power of ``TEMPERATURE``, relative to the rest.  A null source counts as
-    the source "".  Names and weights of the sources have to fit the driver.
-    ``period`` is accepted for callers that pass one and changes nothing.
+    the power of ``TEMPERATURE``, relative to the rest.  Weight 0 puts a source
+    after all others.  A null source counts as the source "".  Names and
+    weights of the sources have to fit the driver.
     """
     results = ("slot", "position", "balanced")
     kept = [c for c in docs.columns if c not in results]
@@ -105,13 +108,17 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_
     if not sources:
         return docs.select(*restored, F.lit(0).cast("long").alias("slot"), F.lit(0).cast("long").alias("position"),
                            F.lit(False).alias("balanced"))
-    paths = docs.sparkSession.createDataFrame(
-        [(r["_mix"], r["n"], path) for r, path in zip(sources, share_paths([r["w"] for r in sources]))],
-        "_mix string, _n long, _path array<struct<part:long,heavier:boolean>>")
-    short = paths.agg(F.min(block_slot(F.floor(F.col("_n") / block_docs), F.col("_path")))).first()[0]
+    block_docs = max(block_docs, -(-sum(r["n"] for r in sources) // MOST_BLOCKS))
+    shares = whole_weights([r["w"] for r in sources])
+    schedule = docs.sparkSession.createDataFrame(
+        list(zip([r["_mix"] for r in sources], fair_schedule(shares, [-(-r["n"] // block_docs) for r in sources]))),
+        "_mix string, _slots array<int>")
+    # Where a source's first block that is not full would be released.
+    short = min((r["n"] // block_docs * sum(shares) // w for r, w in zip(sources, shares) if w), default=0)
     rows = _numbered(docs, -(-max(r["n"] for r in sources) // BUCKET_DOCS))
-    return (rows.join(F.broadcast(paths), "_mix")
-            .withColumn("slot", block_slot(F.floor(F.col("_rank") / block_docs), F.col("_path")))
+    # About MOST_BLOCKS slots and the names of the sources: a bounded table.
+    return (rows.join(F.broadcast(schedule), "_mix")
+            .withColumn("slot", F.element_at("_slots", (F.floor(F.col("_rank") / block_docs) + 1).cast("int")).cast("long"))
             .withColumn("position", F.col("slot") * block_docs + F.col("_rank") % block_docs)
-            .withColumn("balanced", F.col("slot") < short)
+            .withColumn("balanced", F.col("slot") < F.lit(min(short, 2 ** 62)))
             .select(*restored, *results))

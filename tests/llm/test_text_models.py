@@ -74,7 +74,7 @@ def test_every_source_stays_within_one_block_of_its_weight(spark):
     rows = [(i, s) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))]
     docs = spark.createDataFrame(rows, "doc_id long, source string").withColumns(
         {"units": F.lit("own"), "nth": F.lit("own"), "slot": F.lit("replaced")})
-    mixed = mixing.mix_sources(docs, weights | {"": 0.5}, block_docs=5, period=210)
+    mixed = mixing.mix_sources(docs, weights | {"": 0.5}, block_docs=5)
     assert mixed.columns == ["doc_id", "source", "units", "nth", "slot", "position", "balanced"]
     got = sorted(mixed.collect(), key=lambda r: r.position)
     assert sorted(r.doc_id for r in got) == list(range(800)) and len({r.position for r in got}) == 800
@@ -90,6 +90,34 @@ def test_every_source_stays_within_one_block_of_its_weight(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("n_sources", [2, 7, 60, 1000])
+def test_random_mixes_follow_release_times_and_deadlines(n_sources):
+    rng = random.Random(n_sources)
+    for _ in range(40 if n_sources < 100 else 1):
+        weights = mixing.whole_weights([rng.choice([rng.random(), 10 * rng.random(), 1e-3]) for _ in range(n_sources)])
+        total, length = sum(weights), min(4000, 40 * n_sources)
+        slots = mixing.fair_schedule(weights, [length * w // total + 2 for w in weights])
+        order = dict(sorted((slot, i) for i, own in enumerate(slots) for slot in own))
+        assert list(order) == list(range(len(order)))
+        done = [0] * n_sources
+        for slot in range(length):
+            # By definition: of all sources whose next block is released, the one whose block is due first.
+            released = [i for i, w in enumerate(weights) if done[i] * total // w <= slot]
+            due = min(released, key=lambda i: (-(-(done[i] + 1) * total // weights[i]), i))
+            assert order[slot] == due
+            done[due] += 1
+            assert all(abs(n * total - (slot + 1) * w) < total for n, w in zip(done, weights))
+
+
+def test_sources_of_weight_zero_come_last_and_large_corpora_get_large_blocks(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MOST_BLOCKS", 10)
+    docs = spark.range(900).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 300, "none").otherwise("some").alias("source"))
+    got = sorted(mixing.mix_sources(docs, {"none": 0, "some": 2}, block_docs=1).collect(), key=lambda r: r.position)
+    assert [r.source for r in got] == ["some"] * 600 + ["none"] * 300 and len({r.slot for r in got}) == 11
+    with pytest.raises(ValueError, match="negative"):
+        mixing.whole_weights([1.0, -1.0])
+
+
 def test_a_long_tail_of_sources_takes_no_more_than_its_weight(spark):
     docs = spark.range(12_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 3000, "large").otherwise(
         F.concat(F.lit("s"), (F.col("id") % 3000).cast("string"))).alias("source"))
