@@ -14,7 +14,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CHUNK_CHARS = (512, 4096)   # least and most characters of a chunk
-CUT_AFTER = "[aeiou][nrst] "   # a chunk ends after the first match beyond its least size
+
+
+def _cut_characters() -> str:
+    """Pattern for one character in eight of every script, of which a text without spaces has some, too.
+
+    Alphabets are small, so they are divided finely; ideographs and syllables coarsely.
+    """
+    spans = [(a, a + 3) for a in range(0x90, 0x3400, 32)] + [(a, a + 31) for a in range(0x3400, 0x10000, 256)]
+    return "[0-3P-Sp-s]|[" + "".join(f"\\x{{{a:x}}}-\\x{{{b:x}}}" for a, b in spans if not 0xD800 <= a < 0xE000) + "]"
+
+
+# A chunk ends after the first match beyond its least size.  With single characters, cuts
+# would lie so close together that edited copies take long to be cut alike again.
+CUT_AFTER = f"(?:{_cut_characters()}){{2}}"
 
 
 def normalise_space(text: Column) -> Column:
@@ -26,7 +39,7 @@ def normalise_space(text: Column) -> Column:
 def cut_chunks(text: Column, sizes: tuple[int, int] = CHUNK_CHARS) -> Column:
     """Ordered chunks of a text; together they are the whole text."""
     least, most = sizes
-    pattern = f"(?s).{{{least},{most - 3}}}?{CUT_AFTER}|.{{1,{most}}}"
+    pattern = f"(?s).{{{least},{most - 2}}}?{CUT_AFTER}|.{{1,{most}}}"
     return F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
 
 

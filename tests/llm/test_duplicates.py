@@ -33,6 +33,18 @@ def test_chunks_are_cut_by_content_and_rebuild_the_text(make_docs, odd_texts):
     assert len(set(rows[0].c) & set(rows[1].c)) > 0.9 * len(rows[0].c)
 
 
+@pytest.mark.parametrize("first, letters", [(0x4E00, 3000), (0x0430, 32), (0x0E01, 46), (0x05D0, 27), (0xAC00, 2000), (0x30, 10),
+                                            (0x61, 26), (0x1F600, 60)])
+def test_an_inserted_character_leaves_most_chunks_alone_in_every_script(make_docs, first, letters):
+    """Made-up texts without spaces or punctuation; emoji lie outside the cut characters and meet the greatest size."""
+    rng = random.Random(first)
+    text = "".join(chr(first + min(int(rng.expovariate(4 / letters)), letters - 1)) for _ in range(100_000))
+    edited = text[:700] + chr(first) + text[700:]
+    a, b = [r.c for r in make_docs([text, edited]).select(exact.cut_chunks(F.col("text")).alias("c")).collect()]
+    assert ("".join(a), "".join(b)) == (text, edited)
+    assert first > 0xFFFF or len(set(a) & set(b)) > 0.9 * len(a)
+
+
 def plain_fingerprint(text: str | None) -> int:
     words = re.findall("[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     parts = [" ".join(words[i:i + 4]) for i in range(len(words) - 3)] or ([" ".join(words)] if words else [])
