@@ -17,17 +17,23 @@ CHUNK_CHARS = (512, 4096)   # least and most characters of a chunk
 
 
 def _cut_characters() -> str:
-    """Pattern for one character in eight of every script, of which a text without spaces has some, too.
+    """Class of about one character in eight of every script, so that texts without spaces have some, too.
 
-    Alphabets are small, so they are divided finely; ideographs and syllables coarsely.
+    Alphabets are small, so they are divided finely; ideographs and syllables
+    coarsely.  Nested blocks spare a character the ranges of other scripts.
     """
-    spans = [(a, a + 3) for a in range(0x90, 0x3400, 32)] + [(a, a + 31) for a in range(0x3400, 0x10000, 256)]
-    return "[0-3P-Sp-s]|[" + "".join(f"\\x{{{a:x}}}-\\x{{{b:x}}}" for a, b in spans if not 0xD800 <= a < 0xE000) + "]"
+    def block(low: int, size: int, step: int) -> str:
+        chosen = "".join(f"\\x{{{a:x}}}-\\x{{{a + step // 8 - 1:x}}}" for a in range(low + step // 2, low + size, step))
+        return f"[\\x{{{low:x}}}-\\x{{{low + size - 1:x}}}&&[{chosen}]]"
+
+    blocks = [block(low, 512, 32) for low in [*range(0x80, 0x1880, 512), 0x3000]]
+    blocks += [block(low, 0x2000, 1024) for low in (0x3400, 0x5400, 0x7400, 0x9400, 0xB400)]
+    return f"[0-3P-Sp-s[\\x{{80}}-\\x{{ffff}}&&[{''.join(blocks)}]]]"
 
 
 # A chunk ends after the first match beyond its least size.  With single characters, cuts
 # would lie so close together that edited copies take long to be cut alike again.
-CUT_AFTER = f"(?:{_cut_characters()}){{2}}"
+CUT_AFTER = _cut_characters() * 2
 
 
 def normalise_space(text: Column) -> Column:
