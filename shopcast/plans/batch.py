@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopcast.operators import profile
+from shopcast.operators import forest, profile
 from shopcast.operators.categories import with_category_group
 from shopcast.operators.clean import clean_order_lines, forward_fill, impute_sku
 from shopcast.operators.orders import build_order_features, build_order_table
@@ -22,7 +22,7 @@ from shopcast.session import new_work_dir
 from shopcast.sources import store
 from shopcast.sources import tables as T
 from shopcast.sources.files import read_uploads, read_written_csv, write_csv
-from shopcast.sources.versions import LineStore, read_export, save_snapshot, stack_newest_first
+from shopcast.sources.versions import LineStore, read_export, read_or_none, save_snapshot, stack_newest_first
 
 
 def _write(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -117,29 +117,80 @@ def build_retraining_lines(spark: SparkSession, tables_dir: str, snapshot_root:
 
 RETRAIN_COLUMNS = "shop_id bigint, task string, category string, n_train_rows bigint, status string, " \
                   "rmse double, mae double, r2 double, mape double"
+RETRAINED = tuple(c.split()[0] for c in RETRAIN_COLUMNS.split(", "))
+FITS = f"{RETRAIN_COLUMNS}, snapshot_version int, run bigint"
+
+
+class Retraining:
+    """Dataset versions, prepared tables and fits of every shop under ``root``.
+
+    A run handles only shops with files that they were not yet trained on.
+    What it prepares lies in a folder of its own, and the run counts once its
+    fits are recorded, in one file, so a stopped run is simply done again.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+        self.lines = LineStore(spark, f"{self.root}/dataset")
+
+    def fits(self) -> DataFrame | None:
+        """The fits of each shop's newest run."""
+        fits = read_or_none(self.spark, f"{self.root}/fits", FITS)
+        return None if fits is None else fits.join(fits.groupBy("shop_id").agg(F.max("run").alias("run")), ["shop_id", "run"])
+
+    def due(self) -> DataFrame:
+        """``shop_id`` and ``snapshot_version`` of shops with new files or with a fit that failed."""
+        newest = self.lines.versions().select("shop_id", F.col("latest_version").alias("snapshot_version"))
+        fits = self.fits()
+        if fits is None:
+            return newest
+        trained = fits.groupBy("shop_id", "snapshot_version").agg(F.count_if(F.col("status") == forest.FAILED).alias("failed"))
+        return newest.join(trained.where("failed = 0"), ["shop_id", "snapshot_version"], "left_anti")
+
+    def record(self, rows: list[tuple], due: DataFrame, run: int) -> None:
+        (self.spark.createDataFrame(rows, RETRAIN_COLUMNS).join(due, "shop_id").withColumn("run", F.lit(run).cast("bigint"))
+         .coalesce(1).write.mode("append").parquet(f"{self.root}/fits"))
+
+    def folder(self, run: int) -> str:
+        return f"{self.root}/prepared/run={run}"
+
+    def prepared(self, name: str) -> DataFrame:
+        """A prepared table such as ``daily_features`` of all shops, each as its newest run left it."""
+        newest = self.fits().select("shop_id", "run").distinct()
+        runs = [r["run"] for r in newest.select("run").distinct().collect()]
+        saved = self.spark.read.option("basePath", f"{self.root}/prepared").parquet(*[f"{self.folder(r)}/{name}" for r in runs])
+        return saved.join(newest, ["shop_id", "run"], "left_semi").drop("run")
 
 
 @job
 def retrain_models(spark: SparkSession, tables_dir: str, work_root: str | None = None,
                    forest_params: dict | None = None) -> DataFrame:
-    """Append the newest uploads, rebuild features, fit and save every shop's forests, log the runs.
+    """Append the newest uploads, then rebuild features and fit, save and log the forests of shops that have new ones.
 
     The new files become dataset versions first; training reads the latest
     snapshot of each shop.  The run log is appended in one write after all
-    models are saved.  Without a ``work_root`` the models go to the folder that
-    forecasts for these tables read.
+    models are saved.  Returns the newest fits of every shop.
+
+    Runs with the same ``work_root`` continue each other.  Changed holidays,
+    budgets, category terms or forest settings reach a shop with its next
+    file; a new ``work_root`` trains every shop.  Without one every shop is
+    trained, and the models go to the folder that forecasts for these tables
+    read.
     """
-    root = work_root or new_work_dir(spark, "retrain")
-    line_store = LineStore(spark, f"{root}/dataset")
-    line_store.load(base.raw_lines(spark, tables_dir))
-    lines = line_store.snapshot().drop("version", "snapshot_version")
-    tables = prepare_tables(spark, lines, T.read_table(spark, tables_dir, T.PUBLIC_HOLIDAYS), f"{root}/prepared")
+    saved = Retraining(spark, work_root or new_work_dir(spark, "retrain"))
+    saved.lines.load(base.raw_lines(spark, tables_dir))
+    due = _write(spark, saved.due(), f"{new_work_dir(spark, 'due')}/shops")
+    if due.isEmpty():
+        return saved.fits().select(*RETRAINED)
+    run = store.new_stamp()
+    lines = saved.lines.snapshot(due).drop("version", "snapshot_version")
+    tables = prepare_tables(spark, lines, T.read_table(spark, tables_dir, T.PUBLIC_HOLIDAYS), saved.folder(run))
     terms = T.read_table(spark, tables_dir, T.CATEGORY_TERMS)
     synonyms = T.read_table(spark, tables_dir, T.CATEGORY_SYNONYMS)
     demand = _write(spark, daily_category_demand(with_category_group(tables["clean_lines"], terms, synonyms)),
-                    f"{root}/prepared/category_demand")
+                    f"{saved.folder(run)}/category_demand")
     budget = models._history_budget(spark, tables_dir)
-    model_root = f"{root}/models" if work_root else store.shared_root(spark, tables_dir)
+    model_root = f"{saved.root}/models" if work_root else store.shared_root(spark, tables_dir)
     pending: list = []
     sales = models.train_sales_from(spark, tables["daily_features"], budget, model_root, forest_params,
                                     pending=pending)
@@ -149,4 +200,5 @@ def retrain_models(spark: SparkSession, tables_dir: str, work_root: str | None =
              r["r2"], r["mape"]) for r in sales]
     rows += [(r["shop_id"], models.DEMAND, r["category_group"], r["n_train_rows"], r["status"], r["rmse"],
               r["mae"], r["r2"], None) for r in demand_fits]
-    return spark.createDataFrame(rows, RETRAIN_COLUMNS)
+    saved.record(rows, due, run)
+    return saved.fits().select(*RETRAINED)

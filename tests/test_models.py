@@ -121,6 +121,46 @@ def test_retraining_versions_fits_and_logs_last(spark, data_root, scratch):
     assert LineStore(spark, f"{scratch}/dataset").versions().first()["versions"] > 1
 
 
+def test_a_small_upload_retrains_only_its_own_shop(spark, data_root, scratch, monkeypatch):
+    """Two shops, the second a copy of some of the first one's files; then one more file for the second."""
+    from shopcast.plans import batch
+    from shopcast.sources import tables
+    folder = str(data_root / "sf0.001")
+    lines = tables.read_order_lines(spark, folder)
+    files = [r[0] for r in lines.select("upload_id").distinct().orderBy("upload_id").limit(3).collect()]
+    own = lines.where(F.col("upload_id").isin(files))
+    shop = own.first()["shop_id"]
+    other = own.withColumns({"shop_id": F.lit(shop + 1), "order_name": F.concat("order_name", F.lit("b")),
+                             "line_seq": F.col("line_seq") + 10 ** 7, "line_item_id": F.col("line_item_id") + 10 ** 15})
+    both = own.union(other.select(own.columns))
+    given = {"lines": both.where((F.col("shop_id") == shop) | (F.col("upload_id") != files[-1]))}
+    monkeypatch.setattr(batch.base, "raw_lines", lambda *_: given["lines"])
+    fitted, fit = [], forest.fit_series_forests
+
+    def noted(matrix, *args, **kwargs):
+        fitted.append({r[0] for r in matrix.select("shop_id").distinct().collect()})
+        return fit(matrix, *args, **kwargs)
+
+    monkeypatch.setattr(forest, "fit_series_forests", noted)
+
+    def retrain(root):
+        fitted.clear()
+        return sorted(map(repr, batch.retrain_models(spark, folder, root, SMALL_FOREST).collect()))
+
+    retrain(f"{scratch}/steps")
+    assert set().union(*fitted) == {shop, shop + 1}
+    given["lines"] = both
+    stepwise = retrain(f"{scratch}/steps")
+    assert set().union(*fitted) == {shop + 1}
+    assert retrain(f"{scratch}/steps") == stepwise and not fitted
+    full = retrain(f"{scratch}/full")
+    counts = lambda fits: [f.split(", rmse=")[0] for f in fits]
+    assert counts(stepwise) == counts(full)
+    for table in ("order_features", "daily_features", "category_demand"):
+        a, b = (batch.Retraining(spark, f"{scratch}/{run}").prepared(table) for run in ("steps", "full"))
+        assert a.count() == b.count() and a.exceptAll(b.select(a.columns)).isEmpty()
+
+
 def test_forecasts_use_what_retraining_saved(spark, data_root, tmp_path, monkeypatch):
     """The tables are linked under a path of their own, so no other test's models belong to them."""
     from shopcast.plans import batch, models
