@@ -50,9 +50,20 @@ def _signature(lines: list[str]) -> int | None:
 
 
 def _passages(lines: list[str]) -> list[int]:
-    """Hashes of the lines and sentences of a text, those without a letter or digit left out."""
+    """Hashes of the lines and sentences of a text and of runs of 2, 4, 8 and so on of them.
+
+    Those without a letter or digit are left out.  Runs tell the message that
+    was quoted from later ones that repeat a single line of it.
+    """
     sentences = [s for p in PARAGRAPH_END.split("\n".join(lines)) for s in SENTENCE_END.split(p)]
-    return sorted({_signature([p]) for p in {*lines, *sentences} if any(c.isalnum() for c in p)})
+    found = set()
+    for parts in (lines, sentences):
+        runs, size = [_signature([p]) for p in parts if any(c.isalnum() for c in p)], 1
+        while runs:
+            found.update(runs)
+            runs = [xxhash.xxh64_intdigest(f"{a} {b}") - (1 << 63) for a, b in zip(runs, runs[size:])]
+            size *= 2
+    return sorted(found)
 
 
 def split_message(text: str) -> tuple[str, list[int], list[list[int]]]:
