@@ -202,3 +202,44 @@ def test_the_forecast_plan_does_not_grow_with_the_number_of_models(spark, scratc
         assert nodes.select("shop_id").distinct().count() == shops
         scans.append(nodes._jdf.queryExecution().sparkPlan().toString().count("FileScan"))
     assert scans == [1, 1]
+
+
+def test_more_series_need_no_more_jobs(spark, scratch):
+    jobs = []
+    for shops in (1, 6):
+        daily = synthetic_sales(spark, shops=shops, days=60)
+        matrix = features.sales_features(daily.select("shop_id", "date", "subtotal"), daily.select("shop_id", "date", "budget"))
+        spark.sparkContext.setJobGroup(f"fit {shops} shops", "")
+        fits = forest.fit_series_forests(matrix, ["shop_id"], list(features.SALES_FEATURES), f"{scratch}/{shops}", SMALL_FOREST)
+        assert [r["n_train_rows"] for r in fits] == [30] * shops
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"fit {shops} shops")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[1] <= jobs[0] + 1
+
+
+def test_forests_are_as_accurate_as_mllib(spark):
+    """Errors on rows that neither learner saw, for made-up data with steps, a slope and noise."""
+    from pyspark.ml.linalg import Vectors
+    from pyspark.ml.regression import RandomForestRegressor
+    from shopcast.operators.tree_growth import grow_forest
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(900, 6))
+    x[:, 0] = np.arange(900) % 7
+    y = 20 * (x[:, 0] > 4) + 5 * x[:, 1] + 8 * (x[:, 2] > 0.5) * (x[:, 3] < 0) + rng.normal(size=900)
+    frame = lambda part: spark.createDataFrame([(Vectors.dense(a), float(b)) for a, b in zip(x[part], y[part])], ["features", "target"])
+    known, new = slice(0, 600), slice(600, 900)
+    settings = {"numTrees": 30, "maxDepth": 10, "seed": 42}
+    model = RandomForestRegressor(labelCol="target", featureSubsetStrategy="all", **settings).fit(frame(known).coalesce(1))
+    theirs = np.array([r["prediction"] for r in model.transform(frame(new)).collect()])
+    ours = forest.Forest(grow_forest(x[known], y[known], 30, 10, 42)).predict(x[new])
+    error = lambda p: np.sqrt(np.mean((p - y[new]) ** 2))
+    assert error(ours) == pytest.approx(error(theirs), rel=0.08)
+
+
+def test_a_tree_splits_whole_numbers_exactly():
+    from shopcast.operators.tree_growth import grow_forest
+    x = np.arange(40.0).reshape(-1, 1)
+    nodes = grow_forest(x, np.where(x[:, 0] < 13, 3.0, 7.0), 50, 15, 1, max_bins=64)
+    leaves = nodes["feature"] < 0
+    assert set(nodes["prediction"][leaves]) == {3.0, 7.0}
+    assert leaves.sum() == 100 and set(nodes["threshold"][~leaves]) <= {12.5, *np.arange(5.5, 20.5)}
