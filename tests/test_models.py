@@ -243,3 +243,9 @@ def test_a_tree_splits_whole_numbers_exactly():
     leaves = nodes["feature"] < 0
     assert set(nodes["prediction"][leaves]) == {3.0, 7.0}
     assert leaves.sum() == 100 and set(nodes["threshold"][~leaves]) <= {12.5, *np.arange(5.5, 20.5)}
+
+
+def test_category_demand_is_derived_once_for_all_steps_of_a_job(spark, data_root):
+    from shopcast.plans import base
+    demand = base.category_demand(spark, str(data_root / "sf0.001"))
+    assert not any("order_lines" in file for file in demand.inputFiles())
