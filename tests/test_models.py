@@ -245,6 +245,13 @@ def test_a_tree_splits_whole_numbers_exactly():
     assert leaves.sum() == 100 and set(nodes["threshold"][~leaves]) <= {12.5, *np.arange(5.5, 20.5)}
 
 
+def test_arima_fits_of_small_series_are_shared_out(spark):
+    series = spark.createDataFrame([(shop, [float(i % 7 + shop) for i in range(40)]) for shop in range(12)], "shop_id bigint, y array<double>")
+    fits = arima.fit_series(series, ["shop_id"], (1, 0, 0, 0, 1, 0, 7), with_x=False)
+    assert fits.count() == 12
+    assert fits.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_category_demand_is_derived_once_for_all_steps_of_a_job(spark, data_root):
     from shopcast.plans import base
     demand = base.category_demand(spark, str(data_root / "sf0.001"))
