@@ -256,3 +256,13 @@ def test_category_demand_is_derived_once_for_all_steps_of_a_job(spark, data_root
     from shopcast.plans import base
     demand = base.category_demand(spark, str(data_root / "sf0.001"))
     assert not any("order_lines" in file for file in demand.inputFiles())
+
+
+def test_tree_nodes_are_matched_to_their_series_without_a_shuffle(spark, scratch):
+    rows = [(1, float(i), float(i % 5)) for i in range(60)]
+    matrix = spark.createDataFrame(rows, "shop_id bigint, day double, target double")
+    fits = forest.fit_series_forests(matrix, ["shop_id"], ["day"], scratch, params=SMALL_FOREST)
+    saved = spark.createDataFrame([(r["shop_id"], r["artifact_path"]) for r in fits], "shop_id bigint, artifact_path string")
+    nodes = forest.forest_nodes(spark, saved, ["shop_id"])
+    assert "hashpartitioning" not in nodes._jdf.queryExecution().executedPlan().toString()
+    assert nodes.where("node = 0").count() == SMALL_FOREST["numTrees"]
