@@ -265,12 +265,19 @@ def approx_quantiles(orders: DataFrame, value: str = "total", keys=("shop_id",),
 
 
 def approx_distinct_customers(lines: DataFrame, keys=("shop_id",), rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct customers (normalised email) and exact orders per key and month."""
-    contact = F.lower(trim_space("email"))
+    """Estimated distinct customers (normalised email) and exact orders per key and month.
+
+    Orders and contacts are told apart before they are counted.  An exact
+    distinct count beside the estimate would keep a sketch of 13 KB per order.
+    """
+    month = [*keys, "year_month"]
     usable = lines.where(F.col("email").isNotNull() & F.col("year_month").isNotNull())
-    return usable.groupBy(*keys, "year_month").agg(
-        F.approx_count_distinct(contact, rsd).cast("double").alias("customers"),
-        F.countDistinct("order_name").alias("orders"))
+    none = F.lit(None).cast("string")
+    found = usable.select(*month, F.inline(F.array(
+        F.struct(F.lower(trim_space("email")).alias("_contact"), none.alias("_order")),
+        F.struct(none.alias("_contact"), F.col("order_name").alias("_order"))))).distinct()
+    return found.groupBy(*month).agg(F.approx_count_distinct("_contact", rsd).cast("double").alias("customers"),
+                                     F.count("_order").alias("orders"))
 
 
 def heavy_hitters(lines: DataFrame, keys=("shop_id",), support: float = 0.01) -> DataFrame:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+import re
 
 import pyarrow.parquet as pq
 
+from shopcast.operators import reports
 from shopcast.plans import tables
 
 
@@ -39,6 +41,15 @@ def test_distinct_customers_within_five_percent(spark, data_root):
         assert got[key]["orders"] == row.o
 
 
+def test_customers_are_estimated_per_month_not_per_order(spark):
+    # Made-up orders: the first customer comes back, one order has two contacts.
+    rows = [(1, f"#{i}", f" C{i % 3}@shop.example", "2024-01") for i in range(4)] + [(1, "#0", "d@shop.example", "2024-01"), (2, None, "e@shop.example", "2024-02")]
+    found = reports.approx_distinct_customers(spark.createDataFrame(rows, "shop_id bigint, order_name string, email string, year_month string"))
+    assert {tuple(r) for r in found.collect()} == {(1, "2024-01", 4.0, 4), (2, "2024-02", 1.0, 0)}
+    sketches = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "approx_count_distinct" in line]
+    assert sketches and all(re.search(r"keys=\[shop_id#\d+L?, year_month#\d+\]", line) for line in sketches)
+
+
 def test_heavy_hitters_bounds(spark, data_root):
     folder = str(data_root / "odd")
     got = {(r["shop_id"], r["product"]): r["est_lines"] for r in tables.approx_top_products(spark, folder).collect()}
