@@ -6,6 +6,7 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopcast.operators.baskets import bought_together
 from shopcast.sources.versions import save_snapshot, stack_newest_first
@@ -52,3 +53,16 @@ def test_newest_file_is_stacked_first_and_old_versions_stay(spark, scratch):
         expected |= {(shop, i): (r[0], 6) for i, r in enumerate(mine, 1)}
     assert got == expected
     assert spark.read.parquet(f"{scratch}/snapshots").count() == len(early) + len(lines)
+
+
+def test_stacked_lines_of_a_range_lie_together_for_writing(spark):
+    lines = spark.createDataFrame([(i, 1 + i % 2, i % 5) for i in range(80)], "line_seq long, shop_id long, upload_id long")
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        places = (stack_newest_first(lines, bucket_width=40)
+                  .select("shop_id", F.floor(F.col("line_seq") / 40), F.spark_partition_id()).distinct().count())
+    finally:
+        spark.conf.set(merging, before)
+    assert places == 4
