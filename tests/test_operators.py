@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shopcast.functions.calendar import black_friday, shopping_events
 from shopcast.functions.parsing import (local_export_time, parse_budget, parse_number,
                                         parse_quantity, utc_export_date)
-from shopcast.operators import evaluate, features, reports
+from shopcast.operators import evaluate, features, profile, reports
 from shopcast.operators.categories import categorize_products
 from shopcast.operators.clean import dense_codes, forward_fill, impute_sku
 from shopcast.operators.series import build_daily_features, gap_fill, next_shopping_event
@@ -298,3 +298,14 @@ def test_fields_carried_from_another_order_are_counted(spark):
     lines = lines.withColumns({c: F.lit(None).cast("string") for c in ORDER_FILL_COLUMNS if c != "province"})
     assert sorted(rows(order_fill_audit(lines), "shop_id", "upload_id", "lines", "carried_lines", "carried_orders")) == [
         (1, 1, 4, 1, 1), (1, 2, 4, 2, 2), (2, 3, 1, 0, 0)]
+
+
+def test_repeated_rows_are_counted_by_short_digests(spark):
+    rows = [(1, "a", 0.0, "2024-01-01 00:00:00.000001"), (2, "a", -0.0, "2024-01-01 00:00:00.000001"),
+            (3, "a", 0.0, "2024-01-01 00:00:00.000002"), (4, None, float("nan"), None), (5, None, float("nan"), None),
+            (6, "null", float("nan"), None), (7, "", None, None)]
+    df = spark.createDataFrame(rows, "line_seq long, title string, price double, at string").withColumn("at", F.col("at").cast("timestamp"))
+    counted = profile.profile_duplicates(df)
+    assert tuple(counted.first()) == (7, 5, 2)
+    shuffles = [line for line in counted._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in line]
+    assert shuffles and not any("title" in line for line in shuffles)
