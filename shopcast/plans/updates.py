@@ -15,17 +15,17 @@ from pyspark.sql import functions as F
 
 from shopcast.operators.clean import fill_order_fields
 from shopcast.operators.orders import build_order_features, build_order_table
-from shopcast.operators.series import build_daily_features
+from shopcast.operators.series import DAY_SUMS, gap_fill, sales_by_day, with_daily_features
 from shopcast.session import new_work_dir
 from shopcast.sources import tables as T
 from shopcast.sources.versions import LineStore, read_or_none
 
-FILES_AT_ONCE = 8      # of one shop; each has a copy of the shop's lines up to it
 LEAST_CHANGE = 0.005   # of a day's money or item count that counts as a revision
 COMPARED = ("total", "subtotal", "item_count")
 CHANGES = ("shop_id bigint, upload_id bigint, dates bigint, new_dates bigint, revised_dates bigint, first_changed date, "
            "subtotal_change double, state string")
 FILE = ["shop_id", "upload_id"]
+USED = ("shop_id", "order_name", "line_seq", "created_at", "subtotal", "total", "quantity")   # what a day's sales derive from
 REPORTED = ("shop_id", "upload_id", "dates", "new_dates", "revised_dates", "first_changed", "subtotal_change")
 
 
@@ -69,49 +69,73 @@ class DailyFeatures:
         saved = self.spark.read.option("basePath", f"{self.root}/series").parquet(*[f"{self.root}/series/state={s}" for s in states])
         return saved.join(newest, ["shop_id", "state"], "left_semi").drop("state")
 
+    def _reach(self, lines: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """``files`` with their ``_run``, and the first file of each run that holds the lines of a stored file.
+
+        A run is a row of files that each only add lines after all earlier
+        ones, so what is carried down to a line is the same after any of them.
+        """
+        in_order = Window.partitionBy("shop_id").orderBy("upload_id")
+        earlier = F.max("_last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        spans = lines.groupBy(*FILE).agg(F.min("line_seq").alias("_first"), F.max("line_seq").alias("_last"))
+        stored = spans.withColumn("_back", F.coalesce(F.col("_first") <= earlier, F.lit(False)).cast("int"))
+        runs = files.select(*FILE).join(stored.select(*FILE, F.sum("_back").over(in_order).alias("_run")), FILE)
+        reach = (stored.select(*FILE).join(runs.withColumnRenamed("upload_id", "_from"), "shop_id")
+                 .where(F.col("upload_id") <= F.col("_from")).groupBy(*FILE, "_run").agg(F.min("_from").alias("_from")))
+        return runs, reach
+
     def _series(self, files: DataFrame) -> DataFrame:
-        """Daily features after each of ``files``, from its shop's lines up to it."""
-        # The operators keep shops and orders apart, so every file's lines are handled as those of a shop of its own.
-        own = files.select("shop_id", F.col("upload_id").alias("_upto"), F.xxhash64(*FILE).alias("_own"))
+        """Daily features after each of ``files``, from its shop's lines up to it.
+
+        Lines are read once per run of files.  Only an order that several
+        files export is built again for each of them; what an order adds to
+        its day is then summed for all files that see the order in that form.
+        """
         lines = self.lines.lines()
-        lines = (lines.join(own, "shop_id").where(F.col("upload_id") <= F.col("_upto"))
-                 .withColumns({"shop_id": F.col("_own"), "order_name": F.concat_ws(" ", "order_name", "_own")}).select(*[c for c in lines.columns if c != "version"]))
-        orders = build_order_features(build_order_table(fill_order_fields(lines)), self.holidays, period_counts=False)
-        days = build_daily_features(orders).withColumnRenamed("shop_id", "_own")
-        return days.join(own.withColumnRenamed("_upto", "upload_id"), "_own").drop("_own")
+        runs, reach = self._reach(lines, files)
+        unused = [F.lit(None).cast(lines.schema[c].dataType).alias(c) for c in lines.columns if c not in (*USED, "version")]
+        # The operators keep shops and orders apart, so a run's lines are handled as those of a shop of its own.
+        own = F.struct("shop_id", "_run").alias("shop_id")
+        filled = fill_order_fields(lines.join(F.broadcast(reach), FILE).select(own, *[c for c in USED if c != "shop_id"], *unused, "_from"))
+        forms = F.array_sort(F.collect_set("_from").over(Window.partitionBy("shop_id", "order_name")))
+        later = filled.withColumn("_forms", forms).withColumn("_form", F.explode(F.filter("_forms", lambda f: f >= F.col("_from"))))
+        until = F.array_min(F.filter("_forms", lambda f: f > F.col("_form")))
+        seen = later.withColumn("shop_id", F.struct("shop_id.*", F.col("_form").alias("_from"), until.alias("_until")))
+        named = seen.withColumn("order_name", F.concat_ws(" ", "order_name", "shop_id.shop_id", "shop_id._run", "_form"))
+        orders = build_order_features(build_order_table(named.drop("_from", "_forms", "_form")), self.holidays, period_counts=False)
+        parts = sales_by_day(orders).select("shop_id.*", "date", *DAY_SUMS)
+        sees = (F.col("upload_id") >= F.col("_from")) & (F.col("_until").isNull() | (F.col("upload_id") < F.col("_until")))
+        days = parts.join(runs, ["shop_id", "_run"]).where(sees).groupBy(*FILE, "date").agg(*[F.sum(c).alias(c) for c in DAY_SUMS])
+        return with_daily_features(gap_fill(days, FILE, DAY_SUMS), FILE)
 
     def update(self, uploads: DataFrame) -> DataFrame:
-        """Take in the files of ``uploads`` that are new, each shop's in ascending order, and return all changes.
-
-        A step handles up to ``FILES_AT_ONCE`` files of every shop, so a daily
-        run with a new file per shop is one step.
-        """
+        """Take in the files of ``uploads`` that are new, each shop's in ascending order, and return all changes."""
         self.lines.load(uploads)
-        while True:
-            done = self.changes()
-            files = self.lines.files().select(*FILE)
-            if done is not None:
-                files = files.join(done.select(*FILE), FILE, "left_anti")
-            # Settled, because the record that they derive from changes below.
-            in_order = Window.partitionBy("shop_id").orderBy("upload_id")
-            work = new_work_dir(self.spark, "updates")
-            (files.withColumn("place", F.row_number().over(in_order)).where(F.col("place") <= FILES_AT_ONCE)
-             .withColumn("next", F.lead("upload_id").over(in_order)).write.parquet(f"{work}/files"))
-            files = self.spark.read.parquet(f"{work}/files")
-            if files.isEmpty():
-                return done
-            self._series(files).write.parquet(f"{work}/series")
-            new = self.spark.read.parquet(f"{work}/series")
-            # A file's old series is what the file before it left.
-            old = new.join(files.where("next IS NOT NULL"), FILE).drop("upload_id", "place").withColumnRenamed("next", "upload_id")
-            saved = self.current()
-            if saved is not None:
-                old = old.unionByName(saved.join(files.where("place = 1").select(*FILE), "shop_id"))
-            state = uuid.uuid4().hex
-            newest = files.where("next IS NULL").select(*FILE)
-            new.join(newest, FILE, "left_semi").drop("upload_id").write.parquet(f"{self.root}/series/state={state}")
-            (daily_changes(files, old, new).withColumn("state", F.lit(state)).coalesce(1)
-             .write.mode("append").parquet(f"{self.root}/changes"))
+        done = self.changes()
+        files = self.lines.files().select(*FILE)
+        if done is not None:
+            files = files.join(done.select(*FILE), FILE, "left_anti")
+        # Settled, because the record that they derive from changes below.
+        in_order = Window.partitionBy("shop_id").orderBy("upload_id")
+        work = new_work_dir(self.spark, "updates")
+        (files.withColumn("place", F.row_number().over(in_order)).withColumn("next", F.lead("upload_id").over(in_order))
+         .write.parquet(f"{work}/files"))
+        files = self.spark.read.parquet(f"{work}/files")
+        if files.isEmpty():
+            return done
+        self._series(files).write.parquet(f"{work}/series")
+        new = self.spark.read.parquet(f"{work}/series")
+        # A file's old series is what the file before it left.
+        old = new.join(files.where("next IS NOT NULL"), FILE).drop("upload_id", "place").withColumnRenamed("next", "upload_id")
+        saved = self.current()
+        if saved is not None:
+            old = old.unionByName(saved.join(files.where("place = 1").select(*FILE), "shop_id"))
+        state = uuid.uuid4().hex
+        newest = files.where("next IS NULL").select(*FILE)
+        new.join(newest, FILE, "left_semi").drop("upload_id").write.parquet(f"{self.root}/series/state={state}")
+        (daily_changes(files, old, new).withColumn("state", F.lit(state)).coalesce(1)
+         .write.mode("append").parquet(f"{self.root}/changes"))
+        return self.changes()
 
 
 def update_daily_features(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

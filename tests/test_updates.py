@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from shopcast.operators.series import build_daily_features
 from shopcast.plans import updates
 from shopcast.sources import tables as T
 
@@ -28,7 +29,7 @@ def rows(df):
 
 def full_rebuild(lines, holidays):
     orders = updates.build_order_features(updates.build_order_table(updates.fill_order_fields(lines)), holidays, period_counts=False)
-    return updates.build_daily_features(orders)
+    return build_daily_features(orders)
 
 
 def test_saved_features_equal_a_full_rebuild_and_only_new_shops_move(spark, inputs, scratch, monkeypatch):
@@ -60,6 +61,31 @@ def test_saved_features_equal_a_full_rebuild_and_only_new_shops_move(spark, inpu
     assert total == pytest.approx(sums, abs=0.05)
 
 
+def test_each_line_is_filled_once_however_many_files_follow(spark, inputs, scratch, monkeypatch):
+    lines, holidays, _, _ = inputs
+    fill, handled = updates.fill_order_fields, []
+    monkeypatch.setattr(updates, "fill_order_fields", lambda rows: handled.append(rows.count()) or fill(rows))
+    updates.DailyFeatures(spark, scratch, holidays).update(lines)
+    assert sum(handled) == lines.count()
+
+
+def test_series_after_every_file_equals_a_rebuild_when_files_overlap(spark, inputs, scratch):
+    """Made-up overlap: the third file's lines come before all others, and the last one exports the first one's orders again."""
+    lines, holidays, shop, files = inputs
+    own = lines.where(F.col("shop_id") == shop)
+    again = own.where(F.col("upload_id") == files[0]).withColumns({
+        "upload_id": F.lit(files[3]), "line_seq": F.col("line_seq") + 10 ** 8, "line_item_id": F.col("line_item_id") + 10 ** 16,
+        "quantity": F.lit("7").cast(own.schema["quantity"].dataType)})
+    moved = F.when(F.col("upload_id") == files[2], F.col("line_seq") - 10 ** 7).otherwise(F.col("line_seq"))
+    own = own.unionByName(again.select(own.columns)).withColumn("line_seq", moved.cast(own.schema["line_seq"].dataType))
+    saved = updates.DailyFeatures(spark, scratch, holidays)
+    saved.lines.load(own)
+    series = saved._series(saved.lines.files().select("shop_id", "upload_id")).localCheckpoint()
+    for file in files:
+        expected = full_rebuild(own.where(F.col("upload_id") <= file), holidays)
+        assert rows(series.where(F.col("upload_id") == file).drop("upload_id")) == rows(expected)
+
+
 def test_changes_name_new_and_revised_days(spark):
     """Made-up series: one day revised, one unchanged, one new; another shop whose file brought nothing."""
     table = lambda values: spark.createDataFrame(
