@@ -245,6 +245,16 @@ def test_a_tree_splits_whole_numbers_exactly():
     assert leaves.sum() == 100 and set(nodes["threshold"][~leaves]) <= {12.5, *np.arange(5.5, 20.5)}
 
 
+def test_deep_levels_of_many_rows_are_split_to_the_end():
+    """Every row has a target of its own, so a leaf holds copies of one row, also where a level has thousands of nodes."""
+    from shopcast.operators.tree_growth import grow_forest
+    first, second = np.divmod(np.arange(4096), 64)
+    nodes = grow_forest(np.column_stack([first, second]).astype(float), np.arange(4096.0), 20, 15, 3, 64)
+    leaves = nodes["feature"] < 0
+    assert leaves.sum() > 40000 and np.array_equal(nodes["prediction"][leaves] % 1, np.zeros(leaves.sum()))
+    assert max(np.unique(nodes["prediction"][leaves & (nodes["tree"] == t)], return_counts=True)[1].max() for t in range(20)) == 1
+
+
 def test_arima_fits_of_small_series_are_shared_out(spark):
     series = spark.createDataFrame([(shop, [float(i % 7 + shop) for i in range(40)]) for shop in range(12)], "shop_id bigint, y array<double>")
     fits = arima.fit_series(series, ["shop_id"], (1, 0, 0, 0, 1, 0, 7), with_x=False)
