@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
 
 import numpy as np
 import pytest
@@ -121,6 +122,19 @@ def test_retraining_versions_fits_and_logs_last(spark, data_root, scratch):
     assert LineStore(spark, f"{scratch}/dataset").versions().first()["versions"] > 1
 
 
+def test_retraining_grows_sales_and_demand_forests_together(spark, data_root, scratch, monkeypatch):
+    from shopcast.plans import batch
+    both, fit = threading.Barrier(2, timeout=60), forest.fit_series_forests
+
+    def meet(*args, **kwargs):
+        both.wait()   # fails unless the other fit begins before this one ends
+        return fit(*args, **kwargs)
+
+    monkeypatch.setattr(forest, "fit_series_forests", meet)
+    out = batch.retrain_models(spark, str(data_root / "sf0.001"), scratch, SMALL_FOREST)
+    assert {r["task"] for r in out.collect()} == {"sales", "demand"}
+
+
 def test_a_small_upload_retrains_only_its_own_shop(spark, data_root, scratch, monkeypatch):
     """Two shops, the second a copy of some of the first one's files; then one more file for the second."""
     from shopcast.plans import batch
